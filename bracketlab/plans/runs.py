@@ -220,3 +220,209 @@ def set_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_set_reports(spark: SparkSession, folder: str, max_delay_hours: float = 168) -> DataFrame:
     return quality.late_set_reports(_sets(spark, folder), _tournaments(spark, folder), max_delay_hours)
+
+
+# Model -----------------------------------------------------------------------
+
+def split_assignment(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    from bracketlab.ml.features import split_assignment as split_ids
+    return split_ids(clean_sets(spark, folder), seed)
+
+
+def model_input_dataset(spark: SparkSession, folder: str, min_wins: int = 1000,
+                        seed: int = DEFAULT_SEED) -> DataFrame:
+    from bracketlab.ml.features import model_input_dataset as build
+    return build(clean_sets(spark, folder), player_profiles(spark, folder), min_wins, seed)
+
+
+def feature_matrix(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
+    from bracketlab.ml.features import feature_matrix as features
+    return features(model_input_dataset(spark, folder, min_wins))
+
+
+def mode_imputed_features(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
+    from bracketlab.ml.features import mode_imputed_features as impute
+    return impute(model_input_dataset(spark, folder, min_wins))
+
+
+def baseline_win_scores(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
+    from bracketlab.ml.evaluation import baseline_win_scores as scores
+    return scores(model_input_dataset(spark, folder, min_wins))
+
+
+def classification_metrics(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
+    from bracketlab.ml import evaluation
+    return evaluation.classification_metrics(baseline_win_scores(spark, folder, min_wins))
+
+
+def split_metric_comparison(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
+    from bracketlab.ml import evaluation
+    return evaluation.split_metric_comparison(classification_metrics(spark, folder, min_wins))
+
+
+def confusion_matrix(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
+    from bracketlab.ml import evaluation
+    return evaluation.confusion_matrix(baseline_win_scores(spark, folder, min_wins))
+
+
+def roc_curve(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
+    from bracketlab.ml import evaluation
+    return evaluation.roc_curve(baseline_win_scores(spark, folder, min_wins))
+
+
+def precision_recall_curve(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
+    from bracketlab.ml import evaluation
+    return evaluation.precision_recall_curve(baseline_win_scores(spark, folder, min_wins))
+
+
+# Boosted-tree model ------------------------------------------------------------
+
+# Fitted models of this process, keyed by input folder and fitting parameters, so
+# the prediction, probability and saved-model queries share one fit.
+_FITTED: dict = {}
+
+
+def fitted_winner_model(spark: SparkSession, folder: str, min_wins: int = 1000,
+                        max_trees: int | None = None, trial: int = 1):
+    """The early-stopped classifier for one folder (fitted once per process)."""
+    from bracketlab.ml import model as M
+    bound = M.MAX_TREES if max_trees is None else max_trees
+    key = (folder, min_wins, bound, trial)
+    if key not in _FITTED:
+        inputs = model_input_dataset(spark, folder, min_wins)
+        _FITTED[key] = M.early_stopped_fit(inputs, M.trial_params(trial), bound)
+    return _FITTED[key]
+
+
+def train_winner_classifier(spark: SparkSession, folder: str, min_wins: int = 1000,
+                            n_trees: int | None = None) -> DataFrame:
+    """Validation and test predictions of the classifier fitted on train.
+
+    ``n_trees`` bounds the trees; as in the reference fit, the count actually kept
+    is chosen by validation loss with a patience of five trees.
+    """
+    from bracketlab.ml import model as M
+    fitted = fitted_winner_model(spark, folder, min_wins, n_trees)
+    inputs = model_input_dataset(spark, folder, min_wins).where("split IN ('val', 'test')")
+    return M.score(fitted.model, inputs).select("id", "split", "prob_p2", "predicted")
+
+
+def early_stopped_classifier(spark: SparkSession, folder: str, min_wins: int = 1000,
+                             max_trees: int | None = None) -> DataFrame:
+    fitted = fitted_winner_model(spark, folder, min_wins, max_trees)
+    return spark.createDataFrame(
+        [(fitted.best_trees, fitted.trees_fitted, fitted.best_val_log_loss)],
+        "best_trees int, trees_fitted int, best_val_log_loss double")
+
+
+def predict_winners(spark: SparkSession, folder: str, min_wins: int = 1000,
+                    max_trees: int | None = None) -> DataFrame:
+    from bracketlab.ml import model as M
+    fitted = fitted_winner_model(spark, folder, min_wins, max_trees)
+    return M.score(fitted.model, model_input_dataset(spark, folder, min_wins)).select("id", "predicted")
+
+
+def winner_probabilities(spark: SparkSession, folder: str, min_wins: int = 1000,
+                         max_trees: int | None = None) -> DataFrame:
+    from bracketlab.ml import model as M
+    fitted = fitted_winner_model(spark, folder, min_wins, max_trees)
+    return M.score(fitted.model, model_input_dataset(spark, folder, min_wins)).select(
+        "id", "prob_p1", "prob_p2")
+
+
+def score_with_saved_model(spark: SparkSession, folder: str, min_wins: int = 1000,
+                           max_trees: int | None = None, path: str | None = None) -> DataFrame:
+    """Save the fitted classifier, then score every model input row from the saved copy."""
+    from bracketlab.ml import model as M
+    from bracketlab.session import scratch_path
+    fitted = fitted_winner_model(spark, folder, min_wins, max_trees)
+    inputs = model_input_dataset(spark, folder, min_wins)
+    target = path or scratch_path(spark, "winner-model")
+    M.save_model(fitted, target, inputs.where("split = 'train'"))
+    return M.score_saved(spark, target, inputs)
+
+
+def tune_winner_model(spark: SparkSession, folder: str, min_wins: int = 1000, max_evals: int = 1,
+                      max_trees: int | None = None) -> DataFrame:
+    from bracketlab.ml import model as M
+    trials = _tuning_trials(spark, folder, min_wins, max_evals, max_trees)
+    return M.trials_frame(spark, trials)
+
+
+def trial_results(spark: SparkSession, folder: str, min_wins: int = 1000, max_evals: int = 1,
+                  max_trees: int | None = None) -> DataFrame:
+    from bracketlab.ml import model as M
+    trials = _tuning_trials(spark, folder, min_wins, max_evals, max_trees)
+    return M.trial_metrics_frame(spark, trials)
+
+
+def _tuning_trials(spark, folder, min_wins, max_evals, max_trees):
+    from bracketlab.ml import model as M
+    inputs = model_input_dataset(spark, folder, min_wins)
+    trials = []
+    for t in range(1, max_evals + 1):
+        fitted = fitted_winner_model(spark, folder, min_wins, max_trees, trial=t)
+        rows = M.split_metrics(fitted.model, inputs).collect()
+        metrics = {(r["split"], r["metric"]): r["value"] for r in rows}
+        trials.append({"trial": t, "params": fitted.params, "trees": fitted.best_trees,
+                       "metrics": metrics, "val_f1": metrics.get(("val", "f1")) or 0.0})
+    best = max(trials, key=lambda r: (r["val_f1"], -r["trial"]))["trial"]
+    for rec in trials:
+        rec["is_best"] = rec["trial"] == best
+    return trials
+
+
+# Jobs that write tables ----------------------------------------------------------
+# Without a database name each call writes into a fresh database of its own.
+
+def clean_raw_files(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    from bracketlab.plans import jobs
+    return jobs.clean_raw_files(load_raw(spark, folder), jobs.table_store(spark, database))
+
+
+def _cleaned_store(spark, folder, database):
+    from bracketlab.plans import jobs
+    store = jobs.table_store(spark, database)
+    jobs.clean_raw_files(load_raw(spark, folder), store)
+    return store
+
+
+def build_match_datasets(spark: SparkSession, folder: str, min_wins: int = 1000,
+                         database: str | None = None) -> DataFrame:
+    from bracketlab.plans import jobs
+    return jobs.build_match_datasets(_cleaned_store(spark, folder, database), min_wins)
+
+
+def build_country_datasets(spark: SparkSession, folder: str, min_wins: int = 1000,
+                           database: str | None = None) -> DataFrame:
+    from bracketlab.plans import jobs
+    store = _cleaned_store(spark, folder, database)
+    jobs.build_match_datasets(store, min_wins)
+    return jobs.build_country_datasets(store, min_wins)
+
+
+def delete_rare_winners(spark: SparkSession, folder: str, min_wins: int = 20,
+                        database: str | None = None) -> DataFrame:
+    from bracketlab.plans import jobs
+    return jobs.delete_rare_winners(_cleaned_store(spark, folder, database), min_wins)
+
+
+def quarantine_bad_sets(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    from bracketlab.plans import jobs
+    return jobs.quarantine_bad_sets(_cleaned_store(spark, folder, database))
+
+
+def winner_model(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None,
+                 database: str | None = None) -> DataFrame:
+    from bracketlab.ml import model as M
+    from bracketlab.plans import jobs
+    bound = M.MAX_TREES if max_trees is None else max_trees
+    return jobs.winner_model(_cleaned_store(spark, folder, database), min_wins, bound)
+
+
+def full_refresh(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None,
+                 database: str | None = None) -> DataFrame:
+    from bracketlab.ml import model as M
+    from bracketlab.plans import jobs
+    bound = M.MAX_TREES if max_trees is None else max_trees
+    return jobs.full_refresh(load_raw(spark, folder), jobs.table_store(spark, database), min_wins, bound)
