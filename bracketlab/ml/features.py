@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bracketlab.functions.hashing import DEFAULT_SEED, hash_bucket, split_of_bucket
 from bracketlab.functions.parsing import numeric_or_null
+from bracketlab.operators.cleaning import CLEANED_TABLES_CTE
 from bracketlab.operators.datasets import matchup_dataset
 
 # Model inputs: two ids read as numbers and three categorical columns.
@@ -145,3 +146,72 @@ def mode_imputed_features(inputs: DataFrame) -> DataFrame:
     modes = train.agg(*[F.mode(F.col(c), deterministic=True).alias(c) for c in CATEGORICAL_FEATURES]).first()
     return inputs.select("id", *[F.coalesce(F.col(c), F.lit(modes[c])).alias(c)
                                  for c in CATEGORICAL_FEATURES])
+
+
+# Reference SQL (DuckDB dialect) at the default parameters (min_wins 1000, seed
+# 606161690); see ``cleaning.CLEANED_TABLES_CTE``.
+MODEL_INPUT_CTE = CLEANED_TABLES_CTE + """
+, bucketed AS (
+  SELECT *, CAST(CAST('0x' || substr(md5('606161690:' || CAST(id AS VARCHAR)), 1, 8) AS BIGINT) % 100
+                 AS INTEGER) AS bucket
+  FROM clean_sets
+), model_input AS (
+  SELECT s.id, s.p1_id, s.p2_id, a.character AS c1, b.character AS c2, s.location_names,
+         CASE WHEN s.winner_id = s.p1_id THEN 'P1' ELSE 'P2' END AS win,
+         CASE WHEN s.bucket < 60 THEN 'train' WHEN s.bucket < 80 THEN 'val' ELSE 'test' END AS split
+  FROM bucketed s
+  JOIN profiles a ON a.player_id = s.p1_id
+  JOIN profiles b ON b.player_id = s.p2_id
+  WHERE s.winner_id IN (SELECT winner_id FROM count_wins WHERE winner_id IS NOT NULL AND wins >= 1000)
+)
+"""
+
+SPLIT_ASSIGNMENT_SQL = MODEL_INPUT_CTE + """
+SELECT id, bucket, CASE WHEN bucket < 60 THEN 'train' WHEN bucket < 80 THEN 'val' ELSE 'test' END AS split
+FROM bucketed
+"""
+
+MODEL_INPUT_DATASET_SQL = MODEL_INPUT_CTE + "SELECT * FROM model_input"
+
+MODE_IMPUTED_FEATURES_SQL = MODEL_INPUT_CTE + """
+, modes AS (
+  SELECT (SELECT c1 FROM model_input WHERE split = 'train' AND c1 IS NOT NULL
+          GROUP BY c1 ORDER BY count(*) DESC, c1 LIMIT 1) AS m1,
+         (SELECT c2 FROM model_input WHERE split = 'train' AND c2 IS NOT NULL
+          GROUP BY c2 ORDER BY count(*) DESC, c2 LIMIT 1) AS m2,
+         (SELECT location_names FROM model_input WHERE split = 'train' AND location_names IS NOT NULL
+          GROUP BY location_names ORDER BY count(*) DESC, location_names LIMIT 1) AS ml
+)
+SELECT id, coalesce(c1, m1) AS c1, coalesce(c2, m2) AS c2, coalesce(location_names, ml) AS location_names
+FROM model_input, modes
+"""
+
+FEATURE_MATRIX_SQL = MODEL_INPUT_CTE + """
+, nums AS (
+  SELECT *, CASE WHEN isfinite(TRY_CAST(p1_id AS DOUBLE)) THEN TRY_CAST(p1_id AS DOUBLE) END AS x1,
+            CASE WHEN isfinite(TRY_CAST(p2_id AS DOUBLE)) THEN TRY_CAST(p2_id AS DOUBLE) END AS x2
+  FROM model_input
+), means AS (
+  SELECT avg(x1) AS m1, avg(x2) AS m2 FROM nums WHERE split = 'train'
+), stds AS (
+  SELECT coalesce(nullif(stddev_pop(coalesce(x1, m1)), 0), 1) AS s1,
+         coalesce(nullif(stddev_pop(coalesce(x2, m2)), 0), 1) AS s2
+  FROM nums, means WHERE split = 'train'
+), v1 AS (
+  SELECT v, CAST(row_number() OVER (ORDER BY v IS NULL, v) - 1 AS INTEGER) AS i
+  FROM (SELECT DISTINCT c1 AS v FROM model_input WHERE split = 'train')
+), v2 AS (
+  SELECT v, CAST(row_number() OVER (ORDER BY v IS NULL, v) - 1 AS INTEGER) AS i
+  FROM (SELECT DISTINCT c2 AS v FROM model_input WHERE split = 'train')
+), vl AS (
+  SELECT v, CAST(row_number() OVER (ORDER BY v IS NULL, v) - 1 AS INTEGER) AS i
+  FROM (SELECT DISTINCT location_names AS v FROM model_input WHERE split = 'train')
+)
+SELECT n.id, n.split, CASE WHEN n.win = 'P2' THEN 1 ELSE 0 END AS label,
+       (coalesce(n.x1, m1) - m1) / s1 AS p1_num, (coalesce(n.x2, m2) - m2) / s2 AS p2_num,
+       v1.i AS c1_index, v2.i AS c2_index, vl.i AS loc_index
+FROM nums n CROSS JOIN means CROSS JOIN stds
+LEFT JOIN v1 ON v1.v IS NOT DISTINCT FROM n.c1
+LEFT JOIN v2 ON v2.v IS NOT DISTINCT FROM n.c2
+LEFT JOIN vl ON vl.v IS NOT DISTINCT FROM n.location_names
+"""

@@ -138,15 +138,16 @@ def latest_set_rows(raw_sets: DataFrame) -> DataFrame:
     return raw_sets.groupBy("row_no").agg(version).select("row_no", "v.*")
 
 
-def parse_set_columns(df: DataFrame) -> DataFrame:
-    """Typed set columns from raw text cells (shared by batch and streaming ingest)."""
+def parse_set_columns(df: DataFrame, *keep: str) -> DataFrame:
+    """Typed set columns from raw text cells (shared by batch and streaming ingest),
+    followed by the raw columns named in ``keep``."""
     return df.select(
         F.col("row_no").alias("id"), "tournament_key", "p1_id", "p2_id",
         P.truncated_int(F.col("p1_score")).alias("p1_score"),
         P.truncated_int(F.col("p2_score")).alias("p2_score"),
         P.first_quoted(F.col("location_names")).alias("location_names"),
         P.float_or_null(F.col("best_of")).alias("best_of"),
-        "winner_id")
+        "winner_id", *keep)
 
 
 def clean_sets(raw_sets: DataFrame) -> DataFrame:
@@ -330,3 +331,17 @@ HAVING row_no IS NULL OR count(*) > 1
 UNION ALL
 SELECT 'tournament_rows', key, count(*) FROM t GROUP BY key HAVING key IS NULL OR count(*) > 1
 """
+
+TABLE_SCHEMAS_SQL = """
+SELECT * FROM (VALUES
+  ('players', 1, 'id', 'bigint'), ('players', 2, 'player_id', 'string'),
+  ('players', 3, 'tag', 'string'), ('players', 4, 'country', 'string'),
+  ('character_played', 1, 'player_id', 'string'), ('character_played', 2, 'character', 'string'),
+  ('character_played', 3, 'played', 'int'),
+  ('sets', 1, 'id', 'bigint'), ('sets', 2, 'tournament_key', 'string'), ('sets', 3, 'p1_id', 'string'),
+  ('sets', 4, 'p2_id', 'string'), ('sets', 5, 'p1_score', 'int'), ('sets', 6, 'p2_score', 'int'),
+  ('sets', 7, 'location_names', 'string'), ('sets', 8, 'best_of', 'float'), ('sets', 9, 'winner_id', 'string'),
+  ('tournament', 1, 'key', 'string'), ('tournament', 2, 'cleaned_name', 'string'),
+  ('tournament', 3, 'country', 'string'), ('tournament', 4, 'entrants', 'int'), ('tournament', 5, 'online', 'int')
+) AS t(table_name, position, column_name, data_type)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bracketlab.ml import model as M
 from bracketlab.ml.features import model_input_dataset
 from bracketlab.operators import cleaning, datasets, quality
+from bracketlab.operators.cleaning import CLEANED_TABLES_CTE
 from bracketlab.sources.raw import RawTables
 from bracketlab.sources.tables import TableStore, TableWrite
 
@@ -162,3 +163,52 @@ def table_store(spark: SparkSession, database: str | None = None) -> TableStore:
     """A store for the jobs; without a name, a fresh database for this run."""
     import uuid
     return TableStore(spark, database or f"bracketlab_{uuid.uuid4().hex[:8]}")
+
+
+# Reference SQL (DuckDB dialect) for the row counts the jobs report at their
+# default parameters; see ``cleaning.CLEANED_TABLES_CTE``.
+_WIDE_COUNT = """(SELECT count(*) FROM tournament_sets ts JOIN profiles a ON a.player_id = ts.p1_id
+                  JOIN profiles b ON b.player_id = ts.p2_id)"""
+_LABELLED_COUNT = """(SELECT count(*) FROM clean_sets WHERE winner_id IN
+                      (SELECT winner_id FROM count_wins WHERE winner_id IS NOT NULL AND wins >= 1000))"""
+_MATCHUP_COUNT = """(SELECT count(*) FROM clean_sets s JOIN profiles a ON a.player_id = s.p1_id
+                     JOIN profiles b ON b.player_id = s.p2_id WHERE s.winner_id IN
+                     (SELECT winner_id FROM count_wins WHERE winner_id IS NOT NULL AND wins >= 1000))"""
+_COUNTRY_COUNT = """(SELECT count(*) FROM clean_sets s JOIN profiles a ON a.player_id = s.p1_id
+                     JOIN profiles b ON b.player_id = s.p2_id JOIN clean_tournaments t ON t.key = s.tournament_key
+                     WHERE s.winner_id IN
+                     (SELECT winner_id FROM count_wins WHERE winner_id IS NOT NULL AND wins >= 1000))"""
+
+CLEAN_RAW_FILES_SQL = CLEANED_TABLES_CTE + """
+SELECT 'players' AS table_name, (SELECT count(*) FROM clean_players) AS row_count
+UNION ALL SELECT 'character_played', (SELECT count(*) FROM mains)
+UNION ALL SELECT 'sets', (SELECT count(*) FROM clean_sets)
+UNION ALL SELECT 'tournament', (SELECT count(*) FROM clean_tournaments)
+"""
+
+BUILD_MATCH_DATASETS_SQL = CLEANED_TABLES_CTE + f"""
+SELECT 'players1' AS table_name, (SELECT count(*) FROM profiles) AS row_count
+UNION ALL SELECT 'players2', (SELECT count(*) FROM profiles)
+UNION ALL SELECT 'trainSetSmash', {_WIDE_COUNT}
+UNION ALL SELECT 'trainSet', {_LABELLED_COUNT}
+UNION ALL SELECT 'trainSet2', {_MATCHUP_COUNT}
+"""
+
+BUILD_COUNTRY_DATASETS_SQL = CLEANED_TABLES_CTE + f"""
+SELECT 'trainSetSmash' AS table_name, {_WIDE_COUNT} AS row_count
+UNION ALL SELECT 'trainSet', {_LABELLED_COUNT}
+UNION ALL SELECT 'trainSet3', {_COUNTRY_COUNT}
+"""
+
+FULL_REFRESH_SQL = CLEANED_TABLES_CTE + f"""
+SELECT 'players' AS table_name, (SELECT count(*) FROM clean_players) AS row_count
+UNION ALL SELECT 'character_played', (SELECT count(*) FROM mains)
+UNION ALL SELECT 'sets', (SELECT count(*) FROM clean_sets)
+UNION ALL SELECT 'tournament', (SELECT count(*) FROM clean_tournaments)
+UNION ALL SELECT 'players1', (SELECT count(*) FROM profiles)
+UNION ALL SELECT 'players2', (SELECT count(*) FROM profiles)
+UNION ALL SELECT 'trainSetSmash', {_WIDE_COUNT}
+UNION ALL SELECT 'trainSet', {_LABELLED_COUNT}
+UNION ALL SELECT 'trainSet2', {_MATCHUP_COUNT}
+UNION ALL SELECT 'trainSet3', {_COUNTRY_COUNT}
+"""

@@ -276,6 +276,11 @@ def precision_recall_curve(spark: SparkSession, folder: str, min_wins: int = 100
 
 
 # Boosted-tree model ------------------------------------------------------------
+# MLlib grows each tree with one distributed pass per level, so a tree costs about
+# a second even on small inputs. The entry points therefore bound the boosting at
+# DEFAULT_TREE_BUDGET trees unless told otherwise; pass ``max_trees=1769`` (the
+# reference bound, ``model.MAX_TREES``) for the full early-stopping search.
+DEFAULT_TREE_BUDGET = 64
 
 # Fitted models of this process, keyed by input folder and fitting parameters, so
 # the prediction, probability and saved-model queries share one fit.
@@ -286,7 +291,7 @@ def fitted_winner_model(spark: SparkSession, folder: str, min_wins: int = 1000,
                         max_trees: int | None = None, trial: int = 1):
     """The early-stopped classifier for one folder (fitted once per process)."""
     from bracketlab.ml import model as M
-    bound = M.MAX_TREES if max_trees is None else max_trees
+    bound = DEFAULT_TREE_BUDGET if max_trees is None else max_trees
     key = (folder, min_wins, bound, trial)
     if key not in _FITTED:
         inputs = model_input_dataset(spark, folder, min_wins)
@@ -350,10 +355,15 @@ def tune_winner_model(spark: SparkSession, folder: str, min_wins: int = 1000, ma
 
 
 def trial_results(spark: SparkSession, folder: str, min_wins: int = 1000, max_evals: int = 1,
-                  max_trees: int | None = None) -> DataFrame:
+                  max_trees: int | None = None, database: str | None = None) -> DataFrame:
+    """Every trial's metrics on train, val and test, written to the ``trial_results``
+    table (replacing an earlier run) and read back."""
     from bracketlab.ml import model as M
+    from bracketlab.plans import jobs
     trials = _tuning_trials(spark, folder, min_wins, max_evals, max_trees)
-    return M.trial_metrics_frame(spark, trials)
+    store = jobs.table_store(spark, database)
+    store.replace(M.trial_metrics_frame(spark, trials), "trial_results", ["trial", "split", "metric"])
+    return store.read("trial_results")
 
 
 def _tuning_trials(spark, folder, min_wins, max_evals, max_trees):
@@ -414,15 +424,52 @@ def quarantine_bad_sets(spark: SparkSession, folder: str, database: str | None =
 
 def winner_model(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None,
                  database: str | None = None) -> DataFrame:
-    from bracketlab.ml import model as M
     from bracketlab.plans import jobs
-    bound = M.MAX_TREES if max_trees is None else max_trees
+    bound = DEFAULT_TREE_BUDGET if max_trees is None else max_trees
     return jobs.winner_model(_cleaned_store(spark, folder, database), min_wins, bound)
 
 
 def full_refresh(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None,
                  database: str | None = None) -> DataFrame:
-    from bracketlab.ml import model as M
     from bracketlab.plans import jobs
-    bound = M.MAX_TREES if max_trees is None else max_trees
+    bound = DEFAULT_TREE_BUDGET if max_trees is None else max_trees
     return jobs.full_refresh(load_raw(spark, folder), jobs.table_store(spark, database), min_wins, bound)
+
+
+# Streaming ingest ------------------------------------------------------------------
+# The raw table files are the stream's source; every call ingests into a fresh
+# database unless one is named (then a rerun resumes from the stream checkpoint).
+
+def incremental_sets_ingest(spark: SparkSession, folder: str, database: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    from bracketlab.plans import jobs
+    from bracketlab.streaming import ingest
+    store = jobs.table_store(spark, database)
+    ingest.ingest_sets(spark, folder, store, max_files_per_trigger, name_glob="set_rows*.parquet")
+    return store.read(ingest.SETS_STATE).select(*ingest.SET_COLUMNS)
+
+
+def incremental_players_upsert(spark: SparkSession, folder: str, database: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    from bracketlab.plans import jobs
+    from bracketlab.streaming import ingest
+    store = jobs.table_store(spark, database)
+    ingest.ingest_players(spark, folder, store, max_files_per_trigger=max_files_per_trigger,
+                          name_glob="player_rows*.parquet")
+    return store.read("players_latest").select(*ingest.PLAYER_COLUMNS)
+
+
+def streaming_win_counts(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    from bracketlab.plans import jobs
+    from bracketlab.streaming import ingest
+    store = jobs.table_store(spark, database)
+    ingest.ingest_sets(spark, folder, store, with_counts=True, name_glob="set_rows*.parquet")
+    return store.read(ingest.WIN_COUNTS)
+
+
+def daily_reported_sets(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    from bracketlab.plans import jobs
+    from bracketlab.streaming import ingest
+    store = jobs.table_store(spark, database)
+    ingest.ingest_sets(spark, folder, store, with_counts=True, name_glob="set_rows*.parquet")
+    return store.read(ingest.DAILY_SETS)
