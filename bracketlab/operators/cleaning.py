@@ -1,10 +1,13 @@
 """Cleaning: raw exports into the typed, keyed tables players, character_played,
 sets and tournament, plus the long form of the characters map and key checks.
 
-Deduplication ("keep the latest row per key") is a hash-partitioned
-``groupBy(key).agg(max(struct(order, ...)))``: it gets a map-side partial
-aggregate, needs no window sort, and a key held by many rows never lands whole in
-one task.
+Deduplication ("keep the latest row per key") is ``groupBy(key)`` with one
+``max_by(column, order)`` per column: it gets a map-side partial aggregate, needs
+no window sort, a key held by many rows never lands whole in one task, and
+Catalyst drops the ``max_by`` of every column a query does not use, so the scan
+reads only those columns (count_wins reads row_no, reported_at and winner_id).
+Rows that tie on the order are identical copies, so every column comes from the
+same row.
 """
 
 from __future__ import annotations
@@ -56,9 +59,9 @@ def latest_player_rows(raw_players: DataFrame) -> DataFrame:
 
     Rows equal in row_no are identical, so the pick is deterministic.
     """
-    latest = F.max(F.struct("row_no", "tag", "country", "characters")).alias("r")
-    return (raw_players.groupBy("player_id").agg(latest)
-            .select("player_id", "r.row_no", "r.tag", "r.country", "r.characters"))
+    picks = [F.max("row_no").alias("row_no")] + [
+        F.max_by(c, "row_no").alias(c) for c in ("tag", "country", "characters")]
+    return raw_players.groupBy("player_id").agg(*picks)
 
 
 def clean_players(raw_players: DataFrame) -> DataFrame:
@@ -133,9 +136,10 @@ def player_profiles(raw_players: DataFrame, with_tag: bool = False) -> DataFrame
 
 def latest_set_rows(raw_sets: DataFrame) -> DataFrame:
     """One raw row per set id (row_no): the latest reported version."""
-    version = F.max(F.struct("reported_at", "tournament_key", "p1_id", "p2_id", "p1_score",
-                             "p2_score", "location_names", "best_of", "winner_id")).alias("v")
-    return raw_sets.groupBy("row_no").agg(version).select("row_no", "v.*")
+    cols = ["tournament_key", "p1_id", "p2_id", "p1_score", "p2_score", "location_names", "best_of",
+            "winner_id"]
+    picks = [F.max_by(c, "reported_at").alias(c) for c in cols] + [F.max("reported_at").alias("reported_at")]
+    return raw_sets.groupBy("row_no").agg(*picks)
 
 
 def parse_set_columns(df: DataFrame, *keep: str) -> DataFrame:
@@ -156,6 +160,19 @@ def clean_sets(raw_sets: DataFrame) -> DataFrame:
     return parse_set_columns(latest_set_rows(raw_sets))
 
 
+def clean_sets_won_by(raw_sets: DataFrame, player_id: str) -> DataFrame:
+    """Clean sets whose latest version was won by one player.
+
+    The latest version of such a set is itself a row won by the player, so only set
+    ids with some row won by the player are deduplicated: the first scan carries
+    the winner predicate down to the files, and the shuffle holds just those ids.
+    """
+    from bracketlab.plans.joins import semi_join_keys
+    ids = raw_sets.where(F.col("winner_id") == F.lit(player_id)).select("row_no").distinct()
+    candidates = semi_join_keys(raw_sets, ids, "row_no")
+    return clean_sets(candidates).where(F.col("winner_id") == F.lit(player_id))
+
+
 def clean_tournaments(raw_tournaments: DataFrame, recode: dict | bool | None = None) -> DataFrame:
     """``tournament``: one row per key with name, repaired country, entrants, online.
 

@@ -113,7 +113,8 @@ def player_lookup(spark: SparkSession, folder: str, player_id: str = "4096") ->
 
 
 def player_wins(spark: SparkSession, folder: str, player_id: str = "4096") -> DataFrame:
-    return explore.player_wins(clean_tournaments(spark, folder), clean_sets(spark, folder), player_id)
+    won = cleaning.clean_sets_won_by(_sets(spark, folder), player_id)
+    return explore.player_wins(clean_tournaments(spark, folder), won, player_id)
 
 
 def count_wins(spark: SparkSession, folder: str) -> DataFrame:
