@@ -474,3 +474,24 @@ def daily_reported_sets(spark: SparkSession, folder: str, database: str | None =
     store = jobs.table_store(spark, database)
     ingest.ingest_sets(spark, folder, store, with_counts=True, name_glob="set_rows*.parquet")
     return store.read(ingest.DAILY_SETS)
+
+
+# Explanation ------------------------------------------------------------------------
+
+def shapley_values(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None,
+                   examples: int = 100, background: int = 100) -> DataFrame:
+    """Exact Shapley values of the fitted classifier for a seeded sample of validation
+    rows against a seeded sample of training rows."""
+    from bracketlab.ml import explain
+    from bracketlab.ml import model as M
+    fitted = fitted_winner_model(spark, folder, min_wins, max_trees)
+    inputs = model_input_dataset(spark, folder, min_wins)
+    rows = explain.seeded_sample(inputs.where("split = 'val'"), examples)
+    back = explain.seeded_sample(inputs.where("split = 'train'"), background, seed=DEFAULT_SEED + 1)
+    return explain.shapley_values(lambda df: M.score(fitted.model, df), rows, back)
+
+
+def feature_importance(spark: SparkSession, folder: str, min_wins: int = 1000,
+                       max_trees: int | None = None) -> DataFrame:
+    from bracketlab.ml import explain
+    return explain.feature_importance(shapley_values(spark, folder, min_wins, max_trees))
