@@ -19,9 +19,11 @@ QUALITY_CHECKS = [
 
 
 def _repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows beyond the first of each group of identical rows, as one ``n`` row."""
+    """One row: ``n``, the rows beyond the first of each group of identical rows, and
+    ``groups``, the number of distinct rows (one shuffle, partially aggregated)."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
-    return groups.agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("bigint").alias("n"))
+    return groups.agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("bigint").alias("n"),
+                      F.count(F.lit(1)).alias("groups"))
 
 
 def _unpivot(one_row: DataFrame, checks: list[str]) -> DataFrame:
@@ -37,7 +39,7 @@ def data_quality_report(raw_players: DataFrame, raw_sets: DataFrame, raw_tournam
         F.count(F.when(F.col("country") == P.MISSING_TEXT, 1)).alias("player_country_nan"),
         F.count(F.when(state == "missing", 1)).alias("player_characters_missing"),
         F.count(F.when(state == "malformed", 1)).alias("player_characters_malformed"))
-    distinct_versions = raw_sets.distinct().agg(F.count(F.lit(1)).alias("versions"))
+    set_copies = _repeated_rows(raw_sets)
     keys = tournaments.select(F.col("key").alias("t_key"))
     flagged = sets.join(keys, sets["tournament_key"] == keys["t_key"], "left")
     set_counts = flagged.agg(
@@ -53,9 +55,9 @@ def data_quality_report(raw_players: DataFrame, raw_sets: DataFrame, raw_tournam
         _unpivot(players, ["player_country_nan", "player_characters_missing",
                            "player_characters_malformed"]),
         _repeated_rows(raw_players).select(F.lit("player_repeated_rows").alias("check"), "n"),
-        _repeated_rows(raw_sets).select(F.lit("set_repeated_rows").alias("check"), "n"),
+        set_copies.select(F.lit("set_repeated_rows").alias("check"), "n"),
         _repeated_rows(raw_tournaments).select(F.lit("tournament_repeated_rows").alias("check"), "n"),
-        distinct_versions.select(F.col("versions").alias("n"))
+        set_copies.select(F.col("groups").alias("n"))
         .unionByName(set_counts.select((-F.col("clean_sets")).alias("n")))
         .agg(F.sum("n").alias("n")).select(F.lit("set_versions_replaced").alias("check"), "n"),
         _unpivot(set_counts.drop("clean_sets"), ["set_unknown_tournament", "set_null_winner",

@@ -52,15 +52,6 @@ def test_early_stopping_law(fitted):
     assert fitted.best_val_log_loss >= 0
 
 
-def test_refit_keeps_prefix(inputs, fitted):
-    if fitted.best_trees == 12:
-        pytest.skip("no refit needed")
-    _, data = M.prepared_splits(inputs)
-    gbt = fitted.model.stages[-1]
-    loss = M._trees_loss(gbt, data.where("split = 'val'"))[-1]
-    assert loss == pytest.approx(fitted.best_val_log_loss, rel=1e-9)
-
-
 def test_probabilities_and_predictions(inputs, fitted):
     scored = M.score(fitted.model, inputs)
     bad = scored.where((F.abs(F.col("prob_p1") + F.col("prob_p2") - 1) > 1e-9)
@@ -97,3 +88,24 @@ def test_tuning_marks_best_trial(spark, data_dir):
     best = [r for r in table if r["is_best"]]
     assert len(best) == 1 and best[0]["val_f1"] == max(r["val_f1"] for r in table)
     assert table[0]["learning_rate"] == pytest.approx(0.11574710322470175)
+
+
+def test_refit_at_best_count_reproduces_prefix(spark):
+    # Made-up rows whose labels are coin flips: validation loss stops improving early,
+    # so early stopping must refit at a smaller tree count.
+    import random
+    from dataclasses import replace
+    from bracketlab.functions.hashing import hash_bucket, split_of_bucket
+    rng = random.Random(3)
+    rows = [(i, str(rng.randint(1, 30)), str(rng.randint(1, 30)), rng.choice("abcde"), rng.choice("abcde"),
+             rng.choice(["W1", "L1", "GF"]), rng.choice(["P1", "P2"])) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, p1_id string, p2_id string, c1 string, c2 string, "
+                                     "location_names string, win string")
+    noisy = df.withColumn("split", split_of_bucket(hash_bucket(F.col("id"))))
+    params = replace(M.BoostParams(), learning_rate=0.5, min_child_weight=1.0)
+    fitted = M.early_stopped_fit(noisy, params, max_trees=24, patience=3)
+    assert fitted.best_trees < 24 and fitted.trees_fitted == min(fitted.best_trees + 3, 24)
+    _, data = M.prepared_splits(noisy)
+    loss = M._trees_loss(fitted.model.stages[-1], data.where("split = 'val'"))
+    assert len(loss) == fitted.best_trees
+    assert loss[-1] == pytest.approx(fitted.best_val_log_loss, rel=1e-9)
