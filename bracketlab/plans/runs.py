@@ -247,8 +247,13 @@ def mode_imputed_features(spark: SparkSession, folder: str, min_wins: int = 1000
 
 
 def baseline_win_scores(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
+    """Stand-in scores. The model input is read several times (the size check of the
+    win table, and each metric over the scores), so it is checkpointed once to the
+    cluster's checkpoint folder instead of being rebuilt from the raw tables."""
     from bracketlab.ml.evaluation import baseline_win_scores as scores
-    return scores(model_input_dataset(spark, folder, min_wins))
+    from bracketlab.session import checkpoint_root
+    checkpoint_root(spark)
+    return scores(model_input_dataset(spark, folder, min_wins).checkpoint(eager=True))
 
 
 def classification_metrics(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
