@@ -89,10 +89,13 @@ def fit_feature_stats(train: DataFrame) -> FeatureStats:
         var = (row[f"{c}_var"] or 0.0) * (row[f"{c}_n"] / row["rows"]) if row["rows"] else 0.0
         std = var ** 0.5
         means[c], stds[c] = mean, (std if std > 0 else 1.0)
-    vocab = {}
-    for c in CATEGORICAL_FEATURES:
-        values = train.select(F.coalesce(F.col(c), F.lit(NULL_TOKEN)).alias("v")).distinct()
-        vocab[c] = [r["v"] for r in values.orderBy("v").collect()]
+    # One distinct pass over (column, value) pairs gives all three vocabularies.
+    pairs = train.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("col"), F.coalesce(F.col(c), F.lit(NULL_TOKEN)).alias("v"))
+        for c in CATEGORICAL_FEATURES])).alias("p")).select("p.col", "p.v").distinct()
+    vocab = {c: [] for c in CATEGORICAL_FEATURES}
+    for r in pairs.orderBy("col", "v").collect():
+        vocab[r["col"]].append(r["v"])
     return FeatureStats(means, stds, vocab)
 
 

@@ -236,14 +236,22 @@ def model_input_dataset(spark: SparkSession, folder: str, min_wins: int = 1000,
     return build(clean_sets(spark, folder), player_profiles(spark, folder), min_wins, seed)
 
 
+def _checkpointed_model_input(spark: SparkSession, folder: str, min_wins: int) -> DataFrame:
+    """The model input written once to the checkpoint folder, for queries that read
+    it several times (training statistics, then the rows themselves)."""
+    from bracketlab.session import checkpoint_root
+    checkpoint_root(spark)
+    return model_input_dataset(spark, folder, min_wins).checkpoint(eager=True)
+
+
 def feature_matrix(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
     from bracketlab.ml.features import feature_matrix as features
-    return features(model_input_dataset(spark, folder, min_wins))
+    return features(_checkpointed_model_input(spark, folder, min_wins))
 
 
 def mode_imputed_features(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
     from bracketlab.ml.features import mode_imputed_features as impute
-    return impute(model_input_dataset(spark, folder, min_wins))
+    return impute(_checkpointed_model_input(spark, folder, min_wins))
 
 
 def baseline_win_scores(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
@@ -251,9 +259,7 @@ def baseline_win_scores(spark: SparkSession, folder: str, min_wins: int = 1000)
     win table, and each metric over the scores), so it is checkpointed once to the
     cluster's checkpoint folder instead of being rebuilt from the raw tables."""
     from bracketlab.ml.evaluation import baseline_win_scores as scores
-    from bracketlab.session import checkpoint_root
-    checkpoint_root(spark)
-    return scores(model_input_dataset(spark, folder, min_wins).checkpoint(eager=True))
+    return scores(_checkpointed_model_input(spark, folder, min_wins))
 
 
 def classification_metrics(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
