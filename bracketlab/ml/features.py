@@ -37,9 +37,9 @@ def split_assignment(sets: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def model_input_dataset(sets: DataFrame, profiles: DataFrame, min_wins: int = 1000,
-                        seed: int = DEFAULT_SEED) -> DataFrame:
+                        seed: int = DEFAULT_SEED, raw_sets: DataFrame | None = None) -> DataFrame:
     """Matchup rows with their set id and split (computed from the id, no join)."""
-    rows = matchup_dataset(sets, profiles, min_wins, keep_id=True)
+    rows = matchup_dataset(sets, profiles, min_wins, keep_id=True, raw_sets=raw_sets)
     return rows.withColumn("split", split_of_bucket(hash_bucket(F.col("id"), seed)))
 
 

@@ -40,9 +40,16 @@ def frequent_winners(sets: DataFrame, min_wins: int) -> DataFrame:
     return count_wins(sets).where(F.col("winner_id").isNotNull() & (F.col("wins") >= min_wins))
 
 
-def keep_frequent_winners(sets: DataFrame, min_wins: int) -> DataFrame:
-    """Sets whose winner is a frequent winner (a semi join, so no set is repeated)."""
-    return semi_join_keys(sets, frequent_winners(sets, min_wins), "winner_id")
+def keep_frequent_winners(sets: DataFrame, min_wins: int, raw_sets: DataFrame | None = None) -> DataFrame:
+    """Sets whose winner is a frequent winner (a semi join, so no set is repeated).
+
+    ``raw_sets``, the raw rows behind ``sets`` when at hand, makes the broadcast size
+    check cheaper: a set's latest row carries its winner, so winners with
+    ``min_wins`` raw rows are a superset of the frequent winners, and counting them
+    needs one partially aggregated column instead of the deduplication.
+    """
+    superset = frequent_winners(raw_sets.select("winner_id"), min_wins) if raw_sets is not None else None
+    return semi_join_keys(sets, frequent_winners(sets, min_wins), "winner_id", key_superset=superset)
 
 
 def tournament_sets(tournaments: DataFrame, sets: DataFrame) -> DataFrame:
@@ -72,9 +79,10 @@ def wide_matches(tournaments: DataFrame, sets: DataFrame, profiles_with_tag: Dat
             .join(s1, ts["p1_id"] == s1["player1_id"], "inner"))
 
 
-def labelled_sets(sets: DataFrame, min_wins: int = 1000, with_format: bool = False) -> DataFrame:
+def labelled_sets(sets: DataFrame, min_wins: int = 1000, with_format: bool = False,
+                  raw_sets: DataFrame | None = None) -> DataFrame:
     """Sets won by frequent winners, labelled with the winning seat."""
-    kept = keep_frequent_winners(sets, min_wins)
+    kept = keep_frequent_winners(sets, min_wins, raw_sets)
     cols = ["p1_id", "p2_id", "p1_score", "p2_score", "location_names"]
     if with_format:
         cols.append("best_of")
@@ -82,14 +90,14 @@ def labelled_sets(sets: DataFrame, min_wins: int = 1000, with_format: bool = Fal
 
 
 def matchup_dataset(sets: DataFrame, profiles: DataFrame, min_wins: int = 1000,
-                    keep_id: bool = False) -> DataFrame:
+                    keep_id: bool = False, raw_sets: DataFrame | None = None) -> DataFrame:
     """Training table: both seats' mains, first round name and winning seat, for sets
     won by frequent winners whose two players both have a main.
 
     The frequent-winner filter runs first: it must count wins over all sets before
     the profile joins drop any.
     """
-    kept = keep_frequent_winners(sets, min_wins)
+    kept = keep_frequent_winners(sets, min_wins, raw_sets)
     c1 = profiles.select(F.col("player_id").alias("pid1"), F.col("character").alias("c1"))
     c2 = profiles.select(F.col("player_id").alias("pid2"), F.col("character").alias("c2"))
     joined = (kept.join(c1, kept["p1_id"] == c1["pid1"], "inner")
@@ -99,9 +107,9 @@ def matchup_dataset(sets: DataFrame, profiles: DataFrame, min_wins: int = 1000,
 
 
 def matchup_country_dataset(sets: DataFrame, profiles: DataFrame, tournaments: DataFrame,
-                            min_wins: int = 1000) -> DataFrame:
+                            min_wins: int = 1000, raw_sets: DataFrame | None = None) -> DataFrame:
     """Matchup rows of known tournaments with tournament and player countries."""
-    kept = keep_frequent_winners(sets, min_wins)
+    kept = keep_frequent_winners(sets, min_wins, raw_sets)
     p1 = profiles.select(F.col("player_id").alias("pid1"), F.col("character").alias("c1"),
                          F.col("country").alias("countryP1"))
     p2 = profiles.select(F.col("player_id").alias("pid2"), F.col("character").alias("c2"),

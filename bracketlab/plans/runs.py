@@ -86,20 +86,25 @@ def wide_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_sets(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
-    return datasets.labelled_sets(clean_sets(spark, folder), min_wins)
+    raw = _sets(spark, folder)
+    return datasets.labelled_sets(cleaning.clean_sets(raw), min_wins, raw_sets=raw)
 
 
 def labelled_sets_with_format(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
-    return datasets.labelled_sets(clean_sets(spark, folder), min_wins, with_format=True)
+    raw = _sets(spark, folder)
+    return datasets.labelled_sets(cleaning.clean_sets(raw), min_wins, with_format=True, raw_sets=raw)
 
 
 def matchup_dataset(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
-    return datasets.matchup_dataset(clean_sets(spark, folder), player_profiles(spark, folder), min_wins)
+    raw = _sets(spark, folder)
+    return datasets.matchup_dataset(cleaning.clean_sets(raw), player_profiles(spark, folder), min_wins,
+                                    raw_sets=raw)
 
 
 def matchup_country_dataset(spark: SparkSession, folder: str, min_wins: int = 1000) -> DataFrame:
-    return datasets.matchup_country_dataset(clean_sets(spark, folder), player_profiles(spark, folder),
-                                            clean_tournaments(spark, folder), min_wins)
+    raw = _sets(spark, folder)
+    return datasets.matchup_country_dataset(cleaning.clean_sets(raw), player_profiles(spark, folder),
+                                            clean_tournaments(spark, folder), min_wins, raw_sets=raw)
 
 
 def sets_without_rare_winners(spark: SparkSession, folder: str, min_wins: int = 20) -> DataFrame:
@@ -233,7 +238,8 @@ def split_assignment(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
 def model_input_dataset(spark: SparkSession, folder: str, min_wins: int = 1000,
                         seed: int = DEFAULT_SEED) -> DataFrame:
     from bracketlab.ml.features import model_input_dataset as build
-    return build(clean_sets(spark, folder), player_profiles(spark, folder), min_wins, seed)
+    raw = _sets(spark, folder)
+    return build(cleaning.clean_sets(raw), player_profiles(spark, folder), min_wins, seed, raw_sets=raw)
 
 
 def _checkpointed_model_input(spark: SparkSession, folder: str, min_wins: int) -> DataFrame:
