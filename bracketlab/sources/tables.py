@@ -75,13 +75,18 @@ class TableStore:
         w.df.write.format(self.fmt).mode("errorifexists").saveAsTable(self.qualified(staging))
         return staging
 
-    def _violations(self, staging: str, key: list) -> int:
+    def _check(self, staging: str, key: list | None) -> tuple[int, int]:
+        """(rows, key values that are NULL or repeated) of a staged table, in one job."""
         df = self.read(staging)
+        if not key:
+            return df.count(), 0
         null_key = F.lit(False)
         for k in key:
             null_key = null_key | F.col(k).isNull()
-        grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-        return grouped.where((F.col("n") > 1) | null_key).limit(1).count()
+        grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), null_key.alias("null_key"))
+        r = grouped.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                        F.count(F.when((F.col("n") > 1) | F.col("null_key"), 1)).alias("bad")).first()
+        return int(r["rows"]), int(r["bad"])
 
     def _swap(self, staging: str, w: TableWrite) -> None:
         self.drop(w.name)
@@ -98,20 +103,19 @@ class TableStore:
         On a key violation nothing is swapped: the staged copies are dropped and
         :class:`KeyViolation` names the table.
         """
-        staged = []
+        staged, counts = [], {}
         try:
             for w in writes:
                 staging = self._stage(w)
                 staged.append((staging, w))
-                if w.key and self._violations(staging, w.key):
+                counts[w.name], bad = self._check(staging, w.key)
+                if bad:
                     raise KeyViolation(f"table {w.name}: key {w.key} has NULL or repeated values")
         except Exception:
             for staging, _ in staged:
                 self.drop(staging)
             raise
-        counts = {}
         for staging, w in staged:
-            counts[w.name] = self.read(staging).count()
             self._swap(staging, w)
         return counts
 
