@@ -387,16 +387,8 @@ def trial_results(spark: SparkSession, folder: str, min_wins: int = 1000, max_ev
 def _tuning_trials(spark, folder, min_wins, max_evals, max_trees):
     from bracketlab.ml import model as M
     inputs = model_input_dataset(spark, folder, min_wins)
-    trials = []
-    for t in range(1, max_evals + 1):
-        fitted = fitted_winner_model(spark, folder, min_wins, max_trees, trial=t)
-        rows = M.split_metrics(fitted.model, inputs).collect()
-        metrics = {(r["split"], r["metric"]): r["value"] for r in rows}
-        trials.append({"trial": t, "params": fitted.params, "trees": fitted.best_trees,
-                       "metrics": metrics, "val_f1": metrics.get(("val", "f1")) or 0.0})
-    best = max(trials, key=lambda r: (r["val_f1"], -r["trial"]))["trial"]
-    for rec in trials:
-        rec["is_best"] = rec["trial"] == best
+    trials, _ = M.tune(inputs, max_evals,
+                       fit=lambda t: fitted_winner_model(spark, folder, min_wins, max_trees, trial=t))
     return trials
 
 
