@@ -37,6 +37,7 @@ class TableWrite:
     df: DataFrame
     key: list | None = None
     note: str = "init"
+    partition_by: list | None = None
 
 
 class TableStore:
@@ -72,7 +73,10 @@ class TableStore:
 
     def _stage(self, w: TableWrite) -> str:
         staging = f"{w.name}__staging_{uuid.uuid4().hex[:10]}".lower()
-        w.df.write.format(self.fmt).mode("errorifexists").saveAsTable(self.qualified(staging))
+        writer = w.df.write.format(self.fmt).mode("errorifexists")
+        if w.partition_by:
+            writer = writer.partitionBy(*w.partition_by)
+        writer.saveAsTable(self.qualified(staging))
         return staging
 
     def _check(self, staging: str, key: list | None) -> tuple[int, int]:
@@ -91,6 +95,9 @@ class TableStore:
     def _swap(self, staging: str, w: TableWrite) -> None:
         self.drop(w.name)
         self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(w.name)}")
+        if w.partition_by:
+            # The catalog drops the partition list on rename; register it again from the folders.
+            self.spark.sql(f"ALTER TABLE {self.qualified(w.name)} RECOVER PARTITIONS")
         props = {NOTE_PROPERTY: w.note}
         if w.key:
             props[KEY_PROPERTY] = ",".join(w.key)
@@ -119,9 +126,38 @@ class TableStore:
             self._swap(staging, w)
         return counts
 
-    def replace(self, df: DataFrame, name: str, key: list | None = None, note: str = "init") -> int:
+    def replace(self, df: DataFrame, name: str, key: list | None = None, note: str = "init",
+                partition_by: list | None = None) -> int:
         """Replace one table whole (validated when ``key`` is given); returns its row count."""
-        return self.replace_tables([TableWrite(name, df, key, note)])[name]
+        return self.replace_tables([TableWrite(name, df, key, note, partition_by)])[name]
+
+    def replace_partitions(self, df: DataFrame, name: str, partition_col: str, key: list | None = None) -> int:
+        """Replace only the partitions of ``name`` that ``df`` holds rows for.
+
+        The rows are staged and validated first; then a dynamic-partition overwrite
+        swaps each touched partition folder, leaving the others as they are. The key
+        must determine the partition (so uniqueness per partition is uniqueness
+        overall). Replaying the same rows is harmless.
+        """
+        w = TableWrite(name, df, key, partition_by=[partition_col])
+        staging = self._stage(w)
+        try:
+            rows, bad = self._check(staging, key)
+            if bad:
+                raise KeyViolation(f"table {name}: key {key} has NULL or repeated values")
+            conf = "spark.sql.sources.partitionOverwriteMode"
+            previous = self.spark.conf.get(conf, None)
+            self.spark.conf.set(conf, "dynamic")
+            try:
+                self.read(staging).write.insertInto(self.qualified(name), overwrite=True)
+            finally:
+                if previous is None:
+                    self.spark.conf.unset(conf)
+                else:
+                    self.spark.conf.set(conf, previous)
+        finally:
+            self.drop(staging)
+        return rows
 
     def counts_frame(self, counts: dict) -> DataFrame:
         """(table_name, row_count) rows for a dict of written tables."""

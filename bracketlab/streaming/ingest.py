@@ -10,9 +10,12 @@ table replaces the stored one through :class:`TableStore` (staged, validated,
 swapped), and the stream's offsets live in a checkpoint folder below
 ``spark.checkpoint.dir``, so a restart resumes where the last committed batch ended.
 
-Cost note: each micro-batch rewrites the keyed table (a shuffle of table + batch
-on the key). With a transactional table format the same merge is a ``MERGE INTO``
-that rewrites only the touched files.
+The keyed tables are partitioned by a bucket of the key, and a micro-batch
+rewrites only the buckets it touches: the stored rows of those buckets (read with
+partition pruning) are merged with the batch and written back with a dynamic
+partition overwrite. Set ids grow over time, so sets are bucketed by id range and a
+batch of new results and recent corrections touches few buckets; players are
+bucketed by a hash of their id.
 """
 
 from __future__ import annotations
@@ -38,13 +41,36 @@ def merge_by_key(rows: DataFrame, key: str, order: list, values: list, keep: str
     return packed.groupBy(key).agg(pick("v").alias("v")).select(key, "v.*")
 
 
+# Width of the id ranges that bucket the set tables, and the hash buckets of players.
+SET_ID_RANGE = 1_000_000
+PLAYER_BUCKETS = 64
+
+
+def set_bucket(key: str = "id", width: int = SET_ID_RANGE) -> F.Column:
+    return F.floor(F.col(key) / F.lit(width)).cast("long")
+
+
+def player_bucket(key: str = "player_id", buckets: int = PLAYER_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("long")
+
+
 def _merge_into(store: TableStore, table: str, batch: DataFrame, key: str, order: list, values: list,
-                keep: str = "max") -> None:
+                bucket: F.Column, keep: str = "max") -> None:
+    """Merge a batch into a keyed table, rewriting only the buckets the batch touches."""
     cols = [key, *order, *values]
     rows = batch.select(*cols)
-    if store.exists(table):
-        rows = rows.unionByName(store.read(table).select(*cols))
-    store.replace(merge_by_key(rows, key, order, values, keep), table, [key], note="stream")
+    if not store.exists(table):
+        merged = merge_by_key(rows, key, order, values, keep).withColumn("bucket", bucket)
+        store.replace(merged, table, [key], note="stream", partition_by=["bucket"])
+        return
+    # The touched buckets are at most the table's bucket count; listing them lets the
+    # read of the stored rows prune every other partition.
+    touched = [r["bucket"] for r in rows.select(bucket.alias("bucket")).distinct().collect()]
+    if not touched:
+        return
+    stored = store.read(table).where(F.col("bucket").isin(touched)).select(*cols)
+    merged = merge_by_key(rows.unionByName(stored), key, order, values, keep).withColumn("bucket", bucket)
+    store.replace_partitions(merged, table, "bucket", [key])
 
 
 def stream_checkpoint(spark: SparkSession, store: TableStore, name: str) -> str:
@@ -80,7 +106,8 @@ DAILY_SETS = "daily_reported_sets"
 
 
 def ingest_sets(spark: SparkSession, source: str, store: TableStore, max_files_per_trigger: int | None = None,
-                available_now: bool = True, with_counts: bool = False, name_glob: str | None = None):
+                available_now: bool = True, with_counts: bool = False, name_glob: str | None = None,
+                id_range: int = SET_ID_RANGE):
     """Upsert set result files into ``sets_latest`` (one row per id, latest report).
 
     With ``with_counts`` the per-winner win counts and the per-day counts of newly
@@ -90,9 +117,11 @@ def ingest_sets(spark: SparkSession, source: str, store: TableStore, max_files_p
         batch = batch.persist()
         try:
             typed = parse_set_columns(batch, "reported_at")
-            _merge_into(store, SETS_STATE, typed, "id", ["reported_at"], SET_COLUMNS[1:])
+            _merge_into(store, SETS_STATE, typed, "id", ["reported_at"], SET_COLUMNS[1:],
+                        set_bucket(width=id_range))
             first = batch.select(F.col("row_no").alias("id"), F.col("reported_at").alias("first_reported_at"))
-            _merge_into(store, FIRST_SEEN_STATE, first, "id", ["first_reported_at"], [], keep="min")
+            _merge_into(store, FIRST_SEEN_STATE, first, "id", ["first_reported_at"], [],
+                        set_bucket(width=id_range), keep="min")
         finally:
             batch.unpersist()
         if with_counts:
@@ -122,7 +151,7 @@ def ingest_players(spark: SparkSession, source: str, store: TableStore, table: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = batch.select(F.col("row_no").alias("id"), "player_id", "tag",
                              P.null_if_missing(F.col("country")).alias("country"))
-        _merge_into(store, table, typed, "player_id", ["id"], ["tag", "country"])
+        _merge_into(store, table, typed, "player_id", ["id"], ["tag", "country"], player_bucket())
 
     return _run(file_stream(spark, source, PLAYER_ROWS_SCHEMA, name_glob, max_files_per_trigger), handle,
                 stream_checkpoint(spark, store, table), available_now)

@@ -26,11 +26,14 @@ def test_sets_ingest_with_restart(spark, data_dir, scratch):
     _split_files(spark, raw, source, 6)
     store = TableStore(spark, f"s_{uuid.uuid4().hex[:8]}")
     # First run sees only part of the files, one file per batch.
-    ingest.ingest_sets(spark, f"{source}/part_0[0-2]", store, max_files_per_trigger=1)
+    # Narrow id ranges spread the keyed tables over many bucket partitions.
+    ingest.ingest_sets(spark, f"{source}/part_0[0-2]", store, max_files_per_trigger=1, id_range=2_000)
     partial = store.read(ingest.SETS_STATE).count()
     assert partial > 0
     # A restart with all files processes only what is new.
-    ingest.ingest_sets(spark, f"{source}/part_*", store, max_files_per_trigger=2, with_counts=True)
+    ingest.ingest_sets(spark, f"{source}/part_*", store, max_files_per_trigger=2, with_counts=True,
+                       id_range=2_000)
+    assert len(spark.sql(f"SHOW PARTITIONS {store.qualified(ingest.SETS_STATE)}").collect()) > 5
     got = store.read(ingest.SETS_STATE).select(*ingest.SET_COLUMNS).collect()
     want = cleaning.clean_sets(raw).collect()
     compare.assert_same_rows(got, [tuple(r) for r in want])
