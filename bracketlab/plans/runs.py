@@ -474,7 +474,7 @@ def streaming_win_counts(spark: SparkSession, folder: str, database: str | None
     from bracketlab.streaming import ingest
     store = jobs.table_store(spark, database)
     ingest.ingest_sets(spark, folder, store, with_counts=True, name_glob="set_rows*.parquet")
-    return store.read(ingest.WIN_COUNTS)
+    return ingest.win_counts(store)
 
 
 def daily_reported_sets(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
@@ -482,7 +482,7 @@ def daily_reported_sets(spark: SparkSession, folder: str, database: str | None =
     from bracketlab.streaming import ingest
     store = jobs.table_store(spark, database)
     ingest.ingest_sets(spark, folder, store, with_counts=True, name_glob="set_rows*.parquet")
-    return store.read(ingest.DAILY_SETS)
+    return ingest.daily_first_reports(store)
 
 
 # Explanation ------------------------------------------------------------------------

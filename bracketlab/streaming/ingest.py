@@ -55,22 +55,25 @@ def player_bucket(key: str = "player_id", buckets: int = PLAYER_BUCKETS) -> F.Co
 
 
 def _merge_into(store: TableStore, table: str, batch: DataFrame, key: str, order: list, values: list,
-                bucket: F.Column, keep: str = "max") -> None:
-    """Merge a batch into a keyed table, rewriting only the buckets the batch touches."""
+                bucket: F.Column, keep: str = "max") -> list | None:
+    """Merge a batch into a keyed table, rewriting only the buckets the batch touches.
+
+    Returns the touched buckets, or None when the table was created whole.
+    """
     cols = [key, *order, *values]
     rows = batch.select(*cols)
     if not store.exists(table):
         merged = merge_by_key(rows, key, order, values, keep).withColumn("bucket", bucket)
         store.replace(merged, table, [key], note="stream", partition_by=["bucket"])
-        return
+        return None
     # The touched buckets are at most the table's bucket count; listing them lets the
     # read of the stored rows prune every other partition.
     touched = [r["bucket"] for r in rows.select(bucket.alias("bucket")).distinct().collect()]
-    if not touched:
-        return
-    stored = store.read(table).where(F.col("bucket").isin(touched)).select(*cols)
-    merged = merge_by_key(rows.unionByName(stored), key, order, values, keep).withColumn("bucket", bucket)
-    store.replace_partitions(merged, table, "bucket", [key])
+    if touched:
+        stored = store.read(table).where(F.col("bucket").isin(touched)).select(*cols)
+        merged = merge_by_key(rows.unionByName(stored), key, order, values, keep).withColumn("bucket", bucket)
+        store.replace_partitions(merged, table, "bucket", [key])
+    return touched
 
 
 def stream_checkpoint(spark: SparkSession, store: TableStore, name: str) -> str:
@@ -117,31 +120,61 @@ def ingest_sets(spark: SparkSession, source: str, store: TableStore, max_files_p
         batch = batch.persist()
         try:
             typed = parse_set_columns(batch, "reported_at")
-            _merge_into(store, SETS_STATE, typed, "id", ["reported_at"], SET_COLUMNS[1:],
-                        set_bucket(width=id_range))
+            touched = _merge_into(store, SETS_STATE, typed, "id", ["reported_at"], SET_COLUMNS[1:],
+                                  set_bucket(width=id_range))
             first = batch.select(F.col("row_no").alias("id"), F.col("reported_at").alias("first_reported_at"))
             _merge_into(store, FIRST_SEEN_STATE, first, "id", ["first_reported_at"], [],
                         set_bucket(width=id_range), keep="min")
         finally:
             batch.unpersist()
         if with_counts:
-            refresh_counts(store)
+            refresh_counts(store, touched)
 
     return _run(file_stream(spark, source, SET_ROWS_SCHEMA, name_glob, max_files_per_trigger), handle,
                 stream_checkpoint(spark, store, SETS_STATE), available_now)
 
 
-def refresh_counts(store: TableStore) -> None:
-    """Recompute win counts and daily first-report counts from the keyed state."""
-    latest = store.read(SETS_STATE)
-    wins = (latest.where(F.col("winner_id").isNotNull()).groupBy("winner_id")
-            .agg(F.count(F.lit(1)).alias("wins")))
-    store.replace(wins, WIN_COUNTS, ["winner_id"], note="stream")
-    first = store.read(FIRST_SEEN_STATE)
-    # The UTC calendar day, whatever the session time zone.
-    day = F.date_from_unix_date(F.floor(F.unix_micros("first_reported_at") / F.lit(86_400_000_000)).cast("int"))
-    daily = first.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("sets"))
-    store.replace(daily, DAILY_SETS, ["day"], note="stream")
+def _utc_day(ts: str) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def refresh_counts(store: TableStore, touched: list | None = None) -> None:
+    """Recompute per-bucket win counts and first-report day counts for the touched
+    buckets (all buckets when ``touched`` is None) from the keyed state.
+
+    Counts are absolute per bucket, never deltas, so a replayed batch recomputes the
+    same values. A bucket keeps a row even when none of its sets has a winner (the
+    NULL-winner group), so its counts partition is always replaced.
+    """
+    latest, first = store.read(SETS_STATE), store.read(FIRST_SEEN_STATE)
+    if not (store.exists(WIN_COUNTS) and store.exists(DAILY_SETS)):
+        touched = None  # first refresh: build the count tables from every bucket
+    if touched is not None:
+        if not touched:
+            return
+        latest = latest.where(F.col("bucket").isin(touched))
+        first = first.where(F.col("bucket").isin(touched))
+    wins = latest.groupBy("bucket", "winner_id").agg(F.count("winner_id").alias("wins"))
+    daily = first.groupBy("bucket", _utc_day("first_reported_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("sets"))
+    for name, df, key in ((WIN_COUNTS, wins, None), (DAILY_SETS, daily, None)):
+        cols = [c for c in df.columns if c != "bucket"] + ["bucket"]
+        if touched is None:
+            store.replace(df.select(*cols), name, key, note="stream", partition_by=["bucket"])
+        else:
+            store.replace_partitions(df.select(*cols), name, "bucket", key)
+
+
+def win_counts(store: TableStore) -> DataFrame:
+    """Current wins per winner (non-null winners with at least one win)."""
+    per_bucket = store.read(WIN_COUNTS).where(F.col("winner_id").isNotNull())
+    return per_bucket.groupBy("winner_id").agg(F.sum("wins").alias("wins")).where(F.col("wins") > 0)
+
+
+def daily_first_reports(store: TableStore) -> DataFrame:
+    """Sets first reported on each UTC day."""
+    return store.read(DAILY_SETS).groupBy("day").agg(F.sum("sets").alias("sets"))
 
 
 def ingest_players(spark: SparkSession, source: str, store: TableStore, table: str = "players_latest",

@@ -37,7 +37,7 @@ def test_sets_ingest_with_restart(spark, data_dir, scratch):
     got = store.read(ingest.SETS_STATE).select(*ingest.SET_COLUMNS).collect()
     want = cleaning.clean_sets(raw).collect()
     compare.assert_same_rows(got, [tuple(r) for r in want])
-    wins = {r["winner_id"]: r["wins"] for r in store.read(ingest.WIN_COUNTS).collect()}
+    wins = {r["winner_id"]: r["wins"] for r in ingest.win_counts(store).collect()}
     want_wins = {r["winner_id"]: r["wins"] for r in datasets.count_wins(cleaning.clean_sets(raw)).collect()
                  if r["winner_id"] is not None}
     assert wins == want_wins
@@ -55,7 +55,7 @@ def test_older_version_never_replaces(spark, scratch):
     ingest.ingest_sets(spark, f"{scratch}/in/*", store, with_counts=True)
     rows = store.read(ingest.SETS_STATE).collect()
     assert len(rows) == 1 and rows[0]["winner_id"] == "a"
-    day = store.read(ingest.DAILY_SETS).collect()
+    day = ingest.daily_first_reports(store).collect()
     assert [(str(r["day"]), r["sets"]) for r in day] == [("2024-01-01", 1)]
 
 
