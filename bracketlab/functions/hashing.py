@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Seed of the reference split, sample and model (the classifier's random state).
+# Default seed of the split, the sample and the classifier's random state.
 DEFAULT_SEED = 606161690
 
 

@@ -297,7 +297,7 @@ def precision_recall_curve(spark: SparkSession, folder: str, min_wins: int = 100
 # MLlib grows each tree with one distributed pass per level, so a tree costs about
 # a second even on small inputs. The entry points therefore bound the boosting at
 # DEFAULT_TREE_BUDGET trees unless told otherwise; pass ``max_trees=1769`` (the
-# reference bound, ``model.MAX_TREES``) for the full early-stopping search.
+# library's full bound, ``model.MAX_TREES``) for the full early-stopping search.
 DEFAULT_TREE_BUDGET = 64
 
 # Fitted models of this process, keyed by input folder and fitting parameters, so
@@ -321,7 +321,7 @@ def train_winner_classifier(spark: SparkSession, folder: str, min_wins: int = 10
                             n_trees: int | None = None) -> DataFrame:
     """Validation and test predictions of the classifier fitted on train.
 
-    ``n_trees`` bounds the trees; as in the reference fit, the count actually kept
+    ``n_trees`` bounds the trees; as in the training job, the count actually kept
     is chosen by validation loss with a patience of five trees.
     """
     from bracketlab.ml import model as M

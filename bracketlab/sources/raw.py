@@ -2,7 +2,7 @@
 
 Every reader applies an explicit schema (no inference) and selects columns by name,
 so extra columns in the files are ignored and the scan reads only what is used.
-Parquet is the default format; the original CSV exports are read as text with
+Parquet is the default format; CSV exports are read as text with
 RFC-4180 quoting (a doubled quote escapes a quote), then typed.
 """
 
@@ -50,7 +50,7 @@ RAW_SCHEMAS = {
     "tournament_rows": TOURNAMENT_ROWS_SCHEMA,
 }
 
-# Column names of the original CSV exports that differ from ours: the row number
+# Column names of the CSV exports that differ from ours: the row number
 # column is written '#'.
 CSV_RENAMES = {"#": "row_no"}
 
