@@ -73,3 +73,19 @@ def test_full_refresh_resumes(spark, data_dir):
     assert store.read("players").inputFiles() == players_before  # not rewritten on resume
     assert counts["trainSet"] == counts["trainSet"] and len(counts) == 10
     assert store.exists("winner_metrics") and not store.exists("refresh_state")
+
+
+def test_replace_partitions_touches_only_given_buckets(spark, store):
+    first = spark.createDataFrame([(1, "a", 0), (2, "b", 0), (11, "c", 1), (21, "d", 2)],
+                                  "id long, v string, bucket long")
+    store.replace(first, "keyed", ["id"], partition_by=["bucket"])
+    assert store.read("keyed").count() == 4
+    update = spark.createDataFrame([(1, "A", 0), (3, "new", 0)], "id long, v string, bucket long")
+    assert store.replace_partitions(update, "keyed", "bucket", ["id"]) == 2
+    got = {r["id"]: r["v"] for r in store.read("keyed").collect()}
+    assert got == {1: "A", 3: "new", 11: "c", 21: "d"}
+    repeated = spark.createDataFrame([(11, "x", 1), (11, "y", 1)], "id long, v string, bucket long")
+    with pytest.raises(KeyViolation):
+        store.replace_partitions(repeated, "keyed", "bucket", ["id"])
+    assert {r["id"]: r["v"] for r in store.read("keyed").collect()} == got
+    assert [t.name for t in spark.catalog.listTables(store.database) if "staging" in t.name] == []
