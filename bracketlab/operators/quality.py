@@ -159,8 +159,8 @@ WHERE tournament_key NOT IN (SELECT key FROM clean_tournaments) OR winner_id IS
 
 SET_CORRECTIONS_SQL = """
 WITH v AS (SELECT DISTINCT * FROM set_rows)
-SELECT row_no AS id, count(*) AS versions, min(reported_at) AS first_reported_at,
-       max(reported_at) AS last_reported_at,
+SELECT row_no AS id, count(*) AS versions, timezone('UTC', min(reported_at)) AS first_reported_at,
+       timezone('UTC', max(reported_at)) AS last_reported_at,
        (list(winner_id ORDER BY reported_at)[1]
         IS DISTINCT FROM list(winner_id ORDER BY reported_at DESC)[1]) AS winner_changed
 FROM v GROUP BY row_no HAVING count(*) >= 2
@@ -169,7 +169,8 @@ FROM v GROUP BY row_no HAVING count(*) >= 2
 LATE_SET_REPORTS_SQL = """
 WITH r AS (SELECT DISTINCT row_no, tournament_key, reported_at FROM set_rows),
      t AS (SELECT DISTINCT key, starts_at FROM tournament_rows)
-SELECT r.row_no AS id, r.tournament_key, t.starts_at, r.reported_at,
+SELECT r.row_no AS id, r.tournament_key, timezone('UTC', t.starts_at) AS starts_at,
+       timezone('UTC', r.reported_at) AS reported_at,
        (epoch_us(r.reported_at) - epoch_us(t.starts_at)) / 3600000000.0 AS delay_hours
 FROM r JOIN t ON t.key = r.tournament_key
 WHERE (epoch_us(r.reported_at) - epoch_us(t.starts_at)) / 3600000000.0 > 168
