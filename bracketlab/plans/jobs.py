@@ -41,12 +41,10 @@ def stored_profiles(store: TableStore, with_tag: bool = False) -> DataFrame:
 def build_match_datasets(store: TableStore, min_wins: int = 1000) -> DataFrame:
     """Write players1, players2, trainSetSmash, trainSet and trainSet2 from the cleaned tables."""
     sets, tournaments = store.read("sets"), store.read("tournament")
-    profiles = stored_profiles(store)
-    counts = store.replace_tables([
-        TableWrite("players1", profiles, ["player_id"]),
-        TableWrite("players2", profiles, ["player_id"]),
-    ])
+    counts = store.replace_tables([TableWrite("players1", stored_profiles(store), ["player_id"])])
+    # players2 holds the same rows; copying the stored table avoids a second join.
     profiles = store.read("players1")
+    counts.update(store.replace_tables([TableWrite("players2", profiles, ["player_id"])]))
     counts.update(store.replace_tables([
         TableWrite("trainSetSmash", datasets.wide_matches(tournaments, sets, stored_profiles(store, True))),
         TableWrite("trainSet", datasets.labelled_sets(sets, min_wins)),
