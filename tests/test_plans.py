@@ -39,3 +39,26 @@ def test_dedup_prunes_columns(spark, data_dir):
 def test_dedup_has_partial_aggregate(spark, data_dir):
     plan = _plan(runs.clean_sets(spark, f"{data_dir}/sf0.001"))
     assert "partial_max_by" in plan
+
+
+def test_frequent_winner_filter_falls_back_to_shuffle_join(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    small = runs.labelled_sets(spark, folder, min_wins=20)
+    assert "BroadcastHashJoin" in _plan(small)
+    expected = sorted(map(tuple, small.collect()), key=str)
+    settings = {"bracketlab.broadcast.maxRows": "1", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        big = runs.labelled_sets(spark, folder, min_wins=20)
+        plan = _plan(big)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert sorted(map(tuple, big.collect()), key=str) == expected
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
