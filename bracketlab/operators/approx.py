@@ -1,8 +1,10 @@
-"""Approximate aggregates for very large result sets.
+"""Aggregates for very large result sets: sketches where an error bound allows them.
 
 HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna style
-``percentile_approx`` keep fixed-size sketches per group, so their partial
-aggregates merge across tasks without ever collecting a group's values.
+``percentile_approx`` keep fixed-size sketches, so their partial aggregates merge
+across tasks without ever collecting a group's values. Per-player opponent counts
+are exact (see :func:`approx_distinct_opponents`), and the top winners come from an
+exact, partially aggregated count with a distributed top-k.
 """
 
 from __future__ import annotations
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 
 from bracketlab.operators.datasets import count_wins
 
-# Relative standard deviation of the HyperLogLog++ sketches: 2% keeps estimates
-# well inside a 5% bound for large counts and is exact for small ones.
+# Relative standard deviation of the HyperLogLog++ sketch: 2% keeps a large
+# distinct count well inside a 5% bound.
 DISTINCT_RSD = 0.02
 # percentile_approx accuracy: rank error at most 1/accuracy of the input size.
 QUANTILE_ACCURACY = 10_000
@@ -25,17 +27,24 @@ def approx_distinct_players(sets: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
     return seated.agg(F.approx_count_distinct("pid", rsd).cast("double").alias("players"))
 
 
-def approx_distinct_opponents(sets: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per seated id: estimated distinct opponents (non-null, the player excluded)."""
+def approx_distinct_opponents(sets: DataFrame) -> DataFrame:
+    """Per seated id: distinct opponents (non-null, the player excluded).
+
+    A per-player sketch cannot keep players with a handful of opponents within a
+    relative error bound (register collisions shift small counts by one), so the
+    count is exact: distinct (player, opponent) pairs are combined map-side and
+    shuffled on both ids, which spreads a very active player over many tasks, then
+    counted per player with a partial aggregate. Players whose only opponent is
+    themselves or missing get 0.
+    """
     pairs = sets.select(F.explode(F.array(
         F.struct(F.col("p1_id").alias("pid"), F.col("p2_id").alias("opp")),
         F.struct(F.col("p2_id").alias("pid"), F.col("p1_id").alias("opp")))).alias("m"))
     seated = pairs.select("m.pid", "m.opp").where(F.col("pid").isNotNull())
-    # approx_count_distinct ignores NULLs, so a self-pairing is masked out as NULL
-    # while the player still gets a row.
     opp = F.when(F.col("opp") != F.col("pid"), F.col("opp"))
-    return seated.groupBy(F.col("pid").alias("player_id")).agg(
-        F.approx_count_distinct(opp, rsd).cast("double").alias("opponents"))
+    distinct_pairs = seated.select("pid", opp.alias("opp")).distinct()
+    return distinct_pairs.groupBy(F.col("pid").alias("player_id")).agg(
+        F.count("opp").cast("double").alias("opponents"))
 
 
 def approx_win_count_quantiles(sets: DataFrame,
