@@ -2,11 +2,46 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bracketlab.llm import near_duplicates, packing, token_files
+from bracketlab.session import scratch_path
+
 
-from bracketlab.llm import near_duplicates
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/documents.parquet")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its near-duplicate component."""
-    return near_duplicates.link_near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    return near_duplicates.link_near_duplicates(_documents(spark, folder))
+
+
+def _tokenizer(name: str, tokenizers: str | None) -> str:
+    """Path of a public tokenizer's file, by default in the folder TOKENIZER_DIR names."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
+
+
+def _text(path: str) -> str:
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
+def token_file_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as flat token files, then read every document back from them."""
+    target = scratch_path(spark, "token-files")
+    token_files.write_token_files(_documents(spark, folder), target,
+                                  _text(_tokenizer("word_bpe_49k.json", tokenizers)), end_id=1)
+    return token_files.read_token_files(spark, target).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into windows of 1024 tokens."""
+    packed = packing.pack_documents(_documents(spark, folder),
+                                    _text(_tokenizer("byte_bpe_50k.json", tokenizers)), end_id=0)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
