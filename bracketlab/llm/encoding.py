@@ -69,26 +69,37 @@ class PieceEncoder:
         self._known = pa.array([], pa.string())
         self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _learn(self, pieces: pa.Array) -> None:
+        if len(pieces):
+            ids, counts = self._encode(pieces.to_pylist())
+            self._ids = np.concatenate([self._ids, np.asarray(ids, np.uint32)])
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
+            self._known = pa.concat_arrays([self._known, pieces])
+
+    def learn(self, texts: pa.Array) -> None:
+        """Encode every new piece of a batch in one call, ahead of the texts themselves."""
+        if len(self._known) > self._most:
+            self._forget()
+        new = pa.array([], pa.string())
+        for _, data, offsets in words.blocks(texts, 8 * words.BLOCK_BYTES):
+            if len(data):
+                found = piece_strings(data, cut_pieces(data, offsets)).unique()
+                new = pa.concat_arrays([new, found]).unique()
+        self._learn(new.filter(pc.is_null(pc.index_in(new, self._known))))
+
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids (unsigned 32-bit) and where each text's begin and end."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         cuts = cut_pieces(data, offsets)
         pieces = piece_strings(data, cuts).dictionary_encode()
-        if len(self._known) > self._most:
+        if len(self._known) > 2 * self._most:
             self._forget()
         places = pc.index_in(pieces.dictionary, self._known)
         if places.null_count:
-            new = pieces.dictionary.filter(pc.is_null(places))
-            ids, counts = self._encode(new.to_pylist())
-            self._ids = np.concatenate([self._ids, np.asarray(ids, np.uint32)])
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
-            first_new = len(self._known)
-            self._known = pa.concat_arrays([self._known, new])
-            places = places.to_numpy(zero_copy_only=False)
-            missing = np.isnan(places)
-            places[missing] = first_new + np.arange(missing.sum())
-        places = np.asarray(places, np.int64)[pieces.indices.to_numpy()]
+            self._learn(pieces.dictionary.filter(pc.is_null(places)))
+            places = pc.index_in(pieces.dictionary, self._known)
+        places = places.to_numpy().astype(np.int64)[pieces.indices.to_numpy()]
         starts = self._ends[places]
         lengths = self._ends[places + 1] - starts
         bounds = np.concatenate([[0], np.cumsum(lengths)])

@@ -52,7 +52,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     sets = []
     for a, n in zip(first[:-1].tolist(), counts.tolist(), strict=True):
         if n >= SHINGLE_WORDS:
-            sets.append(np.unique(runs[a:a + n - SHINGLE_WORDS + 1]))
+            sets.append(words.distinct(runs[a:a + n - SHINGLE_WORDS + 1]))
         elif n:
             sets.append(words.hash_runs(hashes[a:a + n] + np.uint64(n), n))
         else:

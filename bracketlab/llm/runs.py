@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketlab.llm import near_duplicates, packing, token_files
+from bracketlab.llm import merge_replay, near_duplicates, packing, token_files
 from bracketlab.session import scratch_path
 
+#: How the rank files' vocabularies split a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -45,3 +48,11 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
                                     _text(_tokenizer("byte_bpe_50k.json", tokenizers)), end_id=0)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def replayed_bpe_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    ranks = _text(_tokenizer("byte_bpe_multi_50k.tiktoken", tokenizers))
+    ids = merge_replay.encode_column(F.col("text"), ranks, SPLIT_PATTERN)
+    return _documents(spark, folder).select(
+        "doc_id", merge_replay.digest_column(ids, ranks, SPLIT_PATTERN).alias("digest")).select("doc_id", "digest.*")
