@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketlab.llm import merge_replay, near_duplicates, packing, token_files
+from bracketlab.llm import (compression_bands, hilbert_shards, host_reputation, merge_replay, near_duplicates, packing,
+                            token_files)
 from bracketlab.session import scratch_path
 
 #: How the rank files' vocabularies split a text before merging.
@@ -56,3 +57,25 @@ def replayed_bpe_documents(spark: SparkSession, folder: str, tokenizers: str | N
     ids = merge_replay.encode_column(F.col("text"), ranks, SPLIT_PATTERN)
     return _documents(spark, folder).select(
         "doc_id", merge_replay.digest_column(ids, ranks, SPLIT_PATTERN).alias("digest")).select("doc_id", "digest.*")
+
+
+#: Verdicts on parts of the web that hold whatever a host's reputation says.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/")]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's verdict by rules and host reputation."""
+    return host_reputation.judge_pages(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards along a Hilbert curve; shards differ by one row at most."""
+    return hilbert_shards.shard_documents(_documents(spark, folder), shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def compression_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts, compression ratios and verdict."""
+    return compression_bands.judge_documents(_documents(spark, folder))
