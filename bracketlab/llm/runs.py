@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketlab.llm import (compression_bands, hilbert_shards, host_reputation, merge_replay, near_duplicates, packing,
-                            token_files)
+                            token_files, weak_labels)
 from bracketlab.session import scratch_path
 
 #: How the rank files' vocabularies split a text before merging.
@@ -79,3 +79,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def compression_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts, compression ratios and verdict."""
     return compression_bands.judge_documents(_documents(spark, folder))
+
+
+def quality_classified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being junk or abusive, and whether it is kept."""
+    return weak_labels.classify_documents(_documents(spark, folder))
