@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketlab.llm import (compression_bands, hilbert_shards, host_reputation, merge_replay, near_duplicates, packing,
-                            token_files, weak_labels)
+from bracketlab.llm import (compression_bands, hilbert_shards, host_reputation, learned_partitions, merge_replay,
+                            near_duplicates, packing, token_files, weak_labels)
 from bracketlab.session import scratch_path
 
 #: How the rank files' vocabularies split a text before merging.
@@ -84,3 +84,9 @@ def compression_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 def quality_classified_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being junk or abusive, and whether it is kept."""
     return weak_labels.classify_documents(_documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, searched among all vectors."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return learned_partitions.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
