@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketlab.llm import (compression_bands, hilbert_shards, host_reputation, learned_partitions, merge_replay,
-                            near_duplicates, packing, token_files, weak_labels)
+                            near_duplicates, packing, repeated_spans, token_files, weak_labels)
 from bracketlab.session import scratch_path
 
 #: How the rank files' vocabularies split a text before merging.
@@ -90,3 +90,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, searched among all vectors."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return learned_partitions.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def span_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat earlier passages, and a digest of the rest."""
+    cut = repeated_spans.remove_repeated_spans(_documents(spark, folder).select("doc_id", "text")).select("doc_id", "cut.*")
+    spaced = F.regexp_replace(F.btrim("text", F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+", " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
