@@ -31,14 +31,13 @@ from bracketlab.llm.storage import saved
 SHINGLE_WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 32, 4
-SKETCH_LONGS = 8
+SAMPLES, SKETCH_LONGS = 512, 32
 #: Estimates that lie this far below the threshold are rejected: over four standard deviations.
-MARGIN = 0.2
+MARGIN = 0.09
 PIVOT_ROUNDS = 2
 
-_SAMPLES = BANDS * ROWS
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, _SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SALTS = np.random.default_rng(8).integers(1, 2**64, _SAMPLES, dtype=np.uint64)
+_FACTORS = np.random.default_rng(7).integers(1, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SALTS = np.random.default_rng(8).integers(1, 2**64, SAMPLES, dtype=np.uint64)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +73,7 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
 def differing_bits(similarity: float) -> int:
     """XOR population count to expect of two odd sketches at a similarity."""
     bits = SKETCH_LONGS * 64
-    return round(bits / 2 * (1 - math.exp(-4 * _SAMPLES * (1 - similarity) / bits)))
+    return round(bits / 2 * (1 - math.exp(-4 * SAMPLES * (1 - similarity) / bits)))
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -90,7 +89,7 @@ def _sketch(batches):
             n = np.diff(bounds)
             full = n > 0
             print_a, print_b = np.zeros(len(n), np.uint64), np.zeros(len(n), np.uint64)
-            samples = np.zeros((len(n), _SAMPLES), np.uint64)
+            samples = np.zeros((len(n), SAMPLES), np.uint64)
             if full.any():
                 heads = bounds[:-1][full]
                 print_a[full] = np.add.reduceat(words.mix(sets + _SALTS[0]), heads)
@@ -99,7 +98,7 @@ def _sketch(batches):
                     samples[full, i] = np.minimum.reduceat(sets * factor, heads)
             keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(n), BANDS))
             for row in range(ROWS):
-                keys = words.mix(keys * _SALTS[row] + samples[:, row::ROWS])
+                keys = words.mix(keys * _SALTS[row] + samples[:, row:BANDS * ROWS:ROWS])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0)[at:at + len(n)], pa.array(n), pa.array(print_a.view(np.int64)),
                 pa.array(print_b.view(np.int64)), _lists(odd_sketches(samples)), _lists(keys)],
@@ -152,15 +151,15 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     filled = sketched.where("n_shingles > 0 AND id IS NOT NULL")
     classes = filled.groupBy(*prints).agg(F.min("id").alias("a"))
 
-    keyed = (filled.select(*prints, "id", "n_shingles", "sketch", "bands")
-             .join(classes, prints).where("id = a").drop(*prints, "a"))
+    keyed = saved(filled.select(*prints, "id", "n_shingles", "sketch", "bands")
+                  .join(classes, prints).where("id = a").drop(*prints, "a"), "classes")
     banded = keyed.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = saved(banded.join(shared.select("band"), "band").distinct(), "buckets")
-    sketches = saved(keyed.drop("bands").join(members.select("id").distinct(), "id", "left_semi").distinct(),
+    sketches = saved(keyed.join(members.select("id").distinct(), "id", "left_semi").distinct(),
                      "bucket-sketches")
     sets = saved(source.join(sketches.select("id").distinct(), "id", "left_semi")
-                 .mapInArrow(_sets, f"id {id_type}, shingles array<bigint>").distinct(), "bucket-sets")
+                 .mapInArrow(_sets, f"id {id_type}, shingles array<bigint>"), "bucket-sets")
 
     def screened(pairs: DataFrame) -> DataFrame:
         x, y = sketches.alias("x"), sketches.alias("y")
@@ -183,7 +182,9 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         placed = saved(placed.join(mixed.select("band"), "band"), "open-buckets")
     rest = placed.join(sketches, "id")
     x, y = rest.alias("x"), rest.alias("y")
-    pairs = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & _similar("x", "y"))
+    first_common = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")  # each pair once
+    pairs = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
+                    & _similar("x", "y") & first_common)
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     roots = components(links.union(_confirmed(pairs, sets)))
 
