@@ -90,12 +90,20 @@ def characters_state(cell: Column) -> Column:
             .when(~well_formed, "malformed").otherwise("ok"))
 
 
+#: A decimal number as people write it; a cast alone would also take ``12d``, ``2f`` or ``0x1p3``.
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def _decimal(text: Column) -> Column:
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+
+
 def truncated_int(text: Column) -> Column:
     """Read text as a decimal number and truncate toward zero.
 
     NULL, ``NaN``, infinities, out-of-range values and other text give NULL.
     """
-    return text.try_cast("double").try_cast("int")
+    return _decimal(text).try_cast("int")
 
 
 def first_quoted(text: Column) -> Column:
@@ -128,5 +136,5 @@ def recode_country(country: Column, mapping: dict | None = None) -> Column:
 
 def numeric_or_null(text: Column) -> Column:
     """Read id text as a finite double; letters, NaN, infinities and empty text give NULL."""
-    value = text.try_cast("double")
+    value = _decimal(text)
     return F.when(F.isnan(value) | (F.abs(value) == float("inf")), F.lit(None)).otherwise(value)

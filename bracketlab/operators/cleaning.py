@@ -1,67 +1,38 @@
 """Cleaning: raw exports into the typed, keyed tables players, character_played,
 sets and tournament, plus the long form of the characters map and key checks.
 
-Deduplication ("keep the latest row per key") is ``groupBy(key)`` with one
-``max_by(column, order)`` per column: it gets a map-side partial aggregate, needs
-no window sort, a key held by many rows never lands whole in one task, and
-Catalyst drops the ``max_by`` of every column a query does not use, so the scan
-reads only those columns (count_wins reads row_no, reported_at and winner_id).
-Rows that tie on the order are identical copies, so every column comes from the
-same row.
+The latest row per key is the first of a window over that key. Spark applies the
+"first row only" limit within each task before the shuffle, so a key held by many
+rows sends one row a task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from bracketlab.functions import parsing as P
 
-PLAYERS_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("player_id", T.StringType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("country", T.StringType()),
-])
-CHARACTER_PLAYED_SCHEMA = T.StructType([
-    T.StructField("player_id", T.StringType()),
-    T.StructField("character", T.StringType()),
-    T.StructField("played", T.IntegerType()),
-])
-SETS_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("tournament_key", T.StringType()),
-    T.StructField("p1_id", T.StringType()),
-    T.StructField("p2_id", T.StringType()),
-    T.StructField("p1_score", T.IntegerType()),
-    T.StructField("p2_score", T.IntegerType()),
-    T.StructField("location_names", T.StringType()),
-    T.StructField("best_of", T.FloatType()),
-    T.StructField("winner_id", T.StringType()),
-])
-TOURNAMENT_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("cleaned_name", T.StringType()),
-    T.StructField("country", T.StringType()),
-    T.StructField("entrants", T.IntegerType()),
-    T.StructField("online", T.IntegerType()),
-])
-
 # Declared keys of the raw exports and of the cleaned tables.
 RAW_KEYS = {"player_rows": "player_id", "set_rows": "row_no", "tournament_rows": "key"}
 TABLE_KEYS = {"players": ["player_id"], "character_played": ["player_id"], "sets": ["id"],
               "tournament": ["key"]}
 
 
+def _first_per_key(rows: DataFrame, key: str, *order: Column) -> DataFrame:
+    """The first row of every key. Each task drops all but its own first row of a key before
+    the shuffle, so a key with very many versions does not meet in one task."""
+    turn = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("turn", turn).where("turn = 1").drop("turn")
+
+
 def latest_player_rows(raw_players: DataFrame) -> DataFrame:
     """One raw row per player_id: the one with the largest row_no.
 
     Rows equal in row_no are identical, so the pick is deterministic.
     """
-    picks = [F.max("row_no").alias("row_no")] + [
-        F.max_by(c, "row_no").alias(c) for c in ("tag", "country", "characters")]
-    return raw_players.groupBy("player_id").agg(*picks)
+    return _first_per_key(raw_players, "player_id", F.col("row_no").desc())
 
 
 def clean_players(raw_players: DataFrame) -> DataFrame:
@@ -135,11 +106,9 @@ def player_profiles(raw_players: DataFrame, with_tag: bool = False) -> DataFrame
 
 
 def latest_set_rows(raw_sets: DataFrame) -> DataFrame:
-    """One raw row per set id (row_no): the latest reported version."""
-    cols = ["tournament_key", "p1_id", "p2_id", "p1_score", "p2_score", "location_names", "best_of",
-            "winner_id"]
-    picks = [F.max_by(c, "reported_at").alias(c) for c in cols] + [F.max("reported_at").alias("reported_at")]
-    return raw_sets.groupBy("row_no").agg(*picks)
+    """One raw row per set id (row_no): the latest reported version. Exports without
+    report times keep the version with the largest winner id."""
+    return _first_per_key(raw_sets, "row_no", F.col("reported_at").desc_nulls_last(), F.col("winner_id").desc())
 
 
 def parse_set_columns(df: DataFrame, *keep: str) -> DataFrame:
@@ -180,13 +149,13 @@ def clean_tournaments(raw_tournaments: DataFrame, recode: dict | bool | None = N
     (``raise_error`` inside the aggregate, so the check runs on the executors).
     ``recode=True`` (or a mapping) turns country codes into names.
     """
-    row = F.struct("cleaned_name", "country", "entrants", "online")
+    row = F.struct("cleaned_name", "country", "entrants", "online", "starts_at")
     grouped = raw_tournaments.groupBy("key").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    # The check guards the key itself, so it also runs where no other column is used.
     checked = grouped.select(
-        "key",
         F.when(~F.col("lo").eqNullSafe(F.col("hi")),
                F.raise_error(F.concat(F.lit("tournament key has conflicting rows: "), F.col("key"))))
-        .otherwise(F.col("lo")).alias("t"))
+        .otherwise(F.col("key")).alias("key"), F.col("lo").alias("t"))
     country = P.null_if_missing(F.col("t.country"))
     if recode:
         country = P.recode_country(country, None if recode is True else recode)

@@ -294,40 +294,32 @@ def precision_recall_curve(spark: SparkSession, folder: str, min_wins: int = 100
 
 
 # Boosted-tree model ------------------------------------------------------------
-# MLlib grows each tree with one distributed pass per level, so a tree costs about
-# a second even on small inputs. The entry points therefore bound the boosting at
-# DEFAULT_TREE_BUDGET trees unless told otherwise; pass ``max_trees=1769`` (the
-# library's full bound, ``model.MAX_TREES``) for the full early-stopping search.
-DEFAULT_TREE_BUDGET = 64
-
-# Fitted models of this process, keyed by input folder and fitting parameters, so
-# the prediction, probability and saved-model queries share one fit.
-_FITTED: dict = {}
-
+# MLlib grows each tree with one distributed pass per level, so a full fit of up to
+# ``model.MAX_TREES`` trees is a job of many minutes even on small inputs. Every function
+# here fits anew; to score with a model that is already saved use ``score_new_sets``.
 
 def fitted_winner_model(spark: SparkSession, folder: str, min_wins: int = 1000,
                         max_trees: int | None = None, trial: int = 1):
-    """The early-stopped classifier for one folder (fitted once per process)."""
+    """The early-stopped classifier for one folder."""
     from bracketlab.ml import model as M
-    bound = DEFAULT_TREE_BUDGET if max_trees is None else max_trees
-    key = (folder, min_wins, bound, trial)
-    if key not in _FITTED:
-        inputs = model_input_dataset(spark, folder, min_wins)
-        _FITTED[key] = M.early_stopped_fit(inputs, M.trial_params(trial), bound)
-    return _FITTED[key]
+    inputs = model_input_dataset(spark, folder, min_wins)
+    return M.early_stopped_fit(inputs, M.trial_params(trial), max_trees or M.MAX_TREES)
 
 
 def train_winner_classifier(spark: SparkSession, folder: str, min_wins: int = 1000,
                             n_trees: int | None = None) -> DataFrame:
-    """Validation and test predictions of the classifier fitted on train.
+    """Validation and test predictions of a classifier of exactly ``n_trees`` trees,
+    fitted on the training split only."""
+    from bracketlab.ml import model as M
+    inputs = model_input_dataset(spark, folder, min_wins)
+    fitted = M.fit_fixed(inputs, n_trees=n_trees or M.MAX_TREES)
+    return M.score(fitted.model, inputs.where("split IN ('val', 'test')")).select("id", "split", "prob_p2", "predicted")
+
 
-    ``n_trees`` bounds the trees; as in the training job, the count actually kept
-    is chosen by validation loss with a patience of five trees.
-    """
+def score_new_sets(spark: SparkSession, folder: str, path: str, min_wins: int = 1000) -> DataFrame:
+    """Score a folder's sets with the model saved at ``path``, without fitting."""
     from bracketlab.ml import model as M
-    fitted = fitted_winner_model(spark, folder, min_wins, n_trees)
-    inputs = model_input_dataset(spark, folder, min_wins).where("split IN ('val', 'test')")
-    return M.score(fitted.model, inputs).select("id", "split", "prob_p2", "predicted")
+    return M.score_saved(spark, path, model_input_dataset(spark, folder, min_wins))
 
 
 def early_stopped_classifier(spark: SparkSession, folder: str, min_wins: int = 1000,
@@ -435,14 +427,16 @@ def quarantine_bad_sets(spark: SparkSession, folder: str, database: str | None =
 def winner_model(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None,
                  database: str | None = None) -> DataFrame:
     from bracketlab.plans import jobs
-    bound = DEFAULT_TREE_BUDGET if max_trees is None else max_trees
+    from bracketlab.ml.model import MAX_TREES
+    bound = max_trees or MAX_TREES
     return jobs.winner_model(_cleaned_store(spark, folder, database), min_wins, bound)
 
 
 def full_refresh(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None,
                  database: str | None = None) -> DataFrame:
     from bracketlab.plans import jobs
-    bound = DEFAULT_TREE_BUDGET if max_trees is None else max_trees
+    from bracketlab.ml.model import MAX_TREES
+    bound = max_trees or MAX_TREES
     return jobs.full_refresh(load_raw(spark, folder), jobs.table_store(spark, database), min_wins, bound)
 
 
@@ -473,7 +467,7 @@ def streaming_win_counts(spark: SparkSession, folder: str, database: str | None
     from bracketlab.plans import jobs
     from bracketlab.streaming import ingest
     store = jobs.table_store(spark, database)
-    ingest.ingest_sets(spark, folder, store, with_counts=True, name_glob="set_rows*.parquet")
+    ingest.ingest_sets(spark, folder, store, name_glob="set_rows*.parquet")
     return ingest.win_counts(store)
 
 
@@ -481,7 +475,7 @@ def daily_reported_sets(spark: SparkSession, folder: str, database: str | None =
     from bracketlab.plans import jobs
     from bracketlab.streaming import ingest
     store = jobs.table_store(spark, database)
-    ingest.ingest_sets(spark, folder, store, with_counts=True, name_glob="set_rows*.parquet")
+    ingest.ingest_sets(spark, folder, store, name_glob="set_rows*.parquet")
     return ingest.daily_first_reports(store)
 
 

@@ -53,18 +53,25 @@ RAW_SCHEMAS = {
 # Column names of the CSV exports that differ from ours: the row number
 # column is written '#'.
 CSV_RENAMES = {"#": "row_no"}
+# Columns that older exports lack; they are read as NULL.
+OPTIONAL_COLUMNS = {"reported_at", "starts_at"}
 
 
-def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its explicit schema, selecting its columns by name."""
+def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
+    """Read one raw table with its explicit schema, selecting its columns by name.
+
+    CSV files are split over tasks unless ``multi_line`` says that cells hold line breaks.
+    """
     schema = RAW_SCHEMAS[table]
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
         text = (spark.read.option("header", True).option("escape", '"')
-                .option("multiLine", True).option("inferSchema", False).csv(path))
+                .option("multiLine", multi_line).option("inferSchema", False).csv(path))
         text = text.withColumnsRenamed({k: v for k, v in CSV_RENAMES.items() if k in text.columns})
-        df = text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+        missing = OPTIONAL_COLUMNS - set(text.columns)
+        df = text.select(*[(F.lit(None) if f.name in missing else F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name)
+                           for f in schema.fields])
     else:
         raise ValueError(f"unsupported raw format {fmt!r}")
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

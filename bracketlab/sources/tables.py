@@ -2,9 +2,10 @@
 
 A write first materialises the new rows into a uniquely named staging table,
 validates the declared key there (non-null, unique) with one aggregate, and only
-then swaps the staging table in place of the old one (drop + rename, both catalog
-metadata operations). A failed validation drops the staging table and leaves the
-existing table untouched. ``replace_tables`` does this for several tables at once:
+then swaps the staging table in place of the old one: the old table is renamed to a
+backup, the new one takes its name, and the backup is dropped. A failed validation
+drops the staging table and leaves the existing table untouched. After a stop in
+the middle of a swap, opening the store puts the backup back. ``replace_tables`` does this for several tables at once:
 every table is staged and validated before any is swapped.
 
 The key and a free-text note are recorded as table properties. Tables are Parquet
@@ -14,7 +15,7 @@ by default; any format ``saveAsTable`` accepts can be chosen.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from bracketlab.session import checkpoint_root
 
 KEY_PROPERTY = "bracketlab.primary_key"
 NOTE_PROPERTY = "bracketlab.note"
+BACKUP_ENDING = "__backup"
 
 
 class KeyViolation(ValueError):
@@ -54,6 +56,7 @@ class TableStore:
         if not spark.catalog.databaseExists(database):
             where = location or f"{checkpoint_root(spark)}/warehouse-{database}-{uuid.uuid4().hex[:8]}"
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
+        self._restore()
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -71,6 +74,11 @@ class TableStore:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
         return {r["key"]: r["value"] for r in rows}
 
+    def key_of(self, name: str) -> list | None:
+        """The key columns declared for a table, if it exists and has any."""
+        key = self.properties(name).get(KEY_PROPERTY) if self.exists(name) else None
+        return key.split(",") if key else None
+
     def _stage(self, w: TableWrite) -> str:
         staging = f"{w.name}__staging_{uuid.uuid4().hex[:10]}".lower()
         writer = w.df.write.format(self.fmt).mode("errorifexists")
@@ -92,24 +100,41 @@ class TableStore:
                         F.count(F.when((F.col("n") > 1) | F.col("null_key"), 1)).alias("bad")).first()
         return int(r["rows"]), int(r["bad"])
 
-    def _swap(self, staging: str, w: TableWrite) -> None:
-        self.drop(w.name)
-        self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(w.name)}")
-        if w.partition_by:
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(f"{self.database}.{new}")):
             # The catalog drops the partition list on rename; register it again from the folders.
-            self.spark.sql(f"ALTER TABLE {self.qualified(w.name)} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {self.qualified(new)} RECOVER PARTITIONS")
+
+    def _restore(self) -> None:
+        """Finish or undo swaps that were stopped half-way."""
+        for table in self.spark.catalog.listTables(self.database):
+            name, ending, _ = table.name.partition(BACKUP_ENDING)
+            if ending and self.exists(name):
+                self.drop(table.name)
+            elif ending:
+                self._rename(table.name, name)
+
+    def _swap(self, staging: str, w: TableWrite) -> None:
         props = {NOTE_PROPERTY: w.note}
         if w.key:
             props[KEY_PROPERTY] = ",".join(w.key)
         assigns = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
-        self.spark.sql(f"ALTER TABLE {self.qualified(w.name)} SET TBLPROPERTIES ({assigns})")
+        self.spark.sql(f"ALTER TABLE {self.qualified(staging)} SET TBLPROPERTIES ({assigns})")
+        backup = w.name + BACKUP_ENDING
+        if self.exists(w.name):
+            self._rename(w.name, backup)
+        self._rename(staging, w.name)
+        self.drop(backup)
 
     def replace_tables(self, writes: list[TableWrite]) -> dict:
         """Stage and validate every table, then swap them all in; returns row counts.
 
         On a key violation nothing is swapped: the staged copies are dropped and
-        :class:`KeyViolation` names the table.
+        :class:`KeyViolation` names the table. A write that names no key is held
+        against the key of the table it replaces.
         """
+        writes = [replace(w, key=w.key or self.key_of(w.name)) for w in writes]
         staged, counts = [], {}
         try:
             for w in writes:

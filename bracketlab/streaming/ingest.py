@@ -104,31 +104,27 @@ def file_stream(spark: SparkSession, source: str, schema, name_glob: str | None
 
 SETS_STATE = "sets_latest"
 FIRST_SEEN_STATE = "sets_first_reported"
-WIN_COUNTS = "win_counts"
-DAILY_SETS = "daily_reported_sets"
 
 
 def ingest_sets(spark: SparkSession, source: str, store: TableStore, max_files_per_trigger: int | None = None,
-                available_now: bool = True, with_counts: bool = False, name_glob: str | None = None,
+                available_now: bool = True, name_glob: str | None = None,
                 id_range: int = SET_ID_RANGE):
     """Upsert set result files into ``sets_latest`` (one row per id, latest report).
 
-    With ``with_counts`` the per-winner win counts and the per-day counts of newly
-    reported sets are refreshed after every batch as well.
+    When each set was first reported is kept beside it. Counts are taken from these
+    tables when they are read.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             typed = parse_set_columns(batch, "reported_at")
-            touched = _merge_into(store, SETS_STATE, typed, "id", ["reported_at"], SET_COLUMNS[1:],
-                                  set_bucket(width=id_range))
+            _merge_into(store, SETS_STATE, typed, "id", ["reported_at"], SET_COLUMNS[1:],
+                        set_bucket(width=id_range))
             first = batch.select(F.col("row_no").alias("id"), F.col("reported_at").alias("first_reported_at"))
             _merge_into(store, FIRST_SEEN_STATE, first, "id", ["first_reported_at"], [],
                         set_bucket(width=id_range), keep="min")
         finally:
             batch.unpersist()
-        if with_counts:
-            refresh_counts(store, touched)
 
     return _run(file_stream(spark, source, SET_ROWS_SCHEMA, name_glob, max_files_per_trigger), handle,
                 stream_checkpoint(spark, store, SETS_STATE), available_now)
@@ -139,42 +135,17 @@ def _utc_day(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def refresh_counts(store: TableStore, touched: list | None = None) -> None:
-    """Recompute per-bucket win counts and first-report day counts for the touched
-    buckets (all buckets when ``touched`` is None) from the keyed state.
-
-    Counts are absolute per bucket, never deltas, so a replayed batch recomputes the
-    same values. A bucket keeps a row even when none of its sets has a winner (the
-    NULL-winner group), so its counts partition is always replaced.
-    """
-    latest, first = store.read(SETS_STATE), store.read(FIRST_SEEN_STATE)
-    if not (store.exists(WIN_COUNTS) and store.exists(DAILY_SETS)):
-        touched = None  # first refresh: build the count tables from every bucket
-    if touched is not None:
-        if not touched:
-            return
-        latest = latest.where(F.col("bucket").isin(touched))
-        first = first.where(F.col("bucket").isin(touched))
-    wins = latest.groupBy("bucket", "winner_id").agg(F.count("winner_id").alias("wins"))
-    daily = first.groupBy("bucket", _utc_day("first_reported_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("sets"))
-    for name, df, key in ((WIN_COUNTS, wins, None), (DAILY_SETS, daily, None)):
-        cols = [c for c in df.columns if c != "bucket"] + ["bucket"]
-        if touched is None:
-            store.replace(df.select(*cols), name, key, note="stream", partition_by=["bucket"])
-        else:
-            store.replace_partitions(df.select(*cols), name, "bucket", key)
-
-
 def win_counts(store: TableStore) -> DataFrame:
-    """Current wins per winner (non-null winners with at least one win)."""
-    per_bucket = store.read(WIN_COUNTS).where(F.col("winner_id").isNotNull())
-    return per_bucket.groupBy("winner_id").agg(F.sum("wins").alias("wins")).where(F.col("wins") > 0)
+    """Current wins per winner, counted from the keyed state, so they are right whatever
+    calls have filled it."""
+    return (store.read(SETS_STATE).where(F.col("winner_id").isNotNull())
+            .groupBy("winner_id").agg(F.count("*").alias("wins")))
 
 
 def daily_first_reports(store: TableStore) -> DataFrame:
     """Sets first reported on each UTC day."""
-    return store.read(DAILY_SETS).groupBy("day").agg(F.sum("sets").alias("sets"))
+    return store.read(FIRST_SEEN_STATE).groupBy(_utc_day("first_reported_at").alias("day")).agg(
+        F.count("*").alias("sets"))
 
 
 def ingest_players(spark: SparkSession, source: str, store: TableStore, table: str = "players_latest",

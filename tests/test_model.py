@@ -109,3 +109,10 @@ def test_refit_at_best_count_reproduces_prefix(spark):
     loss = M._trees_loss(fitted.model.stages[-1], data.where("split = 'val'"))
     assert len(loss) == fitted.best_trees
     assert loss[-1] == pytest.approx(fitted.best_val_log_loss, rel=1e-9)
+
+
+def test_a_late_second_dip_does_not_count():
+    losses = [0.9, 0.5, 0.6, 0.6, 0.6, 0.6, 0.6, 0.4, 0.3]
+    assert M.best_tree_count(losses, 5) == (2, True)
+    assert M.best_tree_count(losses[:6], 5) == (2, False)
+    assert M.best_tree_count(losses, 6) == (9, False)

@@ -89,3 +89,11 @@ def test_recode_country(spark, text, expected):
 ])
 def test_characters_state(spark, text, state):
     assert _one(spark, P.characters_state, text) == state
+
+
+def test_only_decimal_text_reads_as_a_number(spark):
+    # Made-up cells that a plain cast would accept as numbers.
+    df = spark.createDataFrame([(t,) for t in ("12d", "2f", "0x1p3", "2.0", " 3 ", "-1", "1e2", "NaN", "")], "t string")
+    got = df.select("t", P.truncated_int(F.col("t")).alias("i"), P.numeric_or_null(F.col("t")).alias("d")).collect()
+    assert [r.i for r in got] == [None, None, None, 2, 3, -1, 100, None, None]
+    assert [r.d for r in got] == [None, None, None, 2.0, 3.0, -1.0, 100.0, None, None]

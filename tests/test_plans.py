@@ -36,9 +36,9 @@ def test_dedup_prunes_columns(spark, data_dir):
     assert "ReadSchema: struct<row_no:bigint,winner_id:string,reported_at:timestamp>" in plan
 
 
-def test_dedup_has_partial_aggregate(spark, data_dir):
+def test_dedup_drops_older_rows_before_the_shuffle(spark, data_dir):
     plan = _plan(runs.clean_sets(spark, f"{data_dir}/sf0.001"))
-    assert "partial_max_by" in plan
+    assert plan.rindex("WindowGroupLimit") > plan.index("Exchange")  # below the shuffle in the printed tree
 
 
 def test_frequent_winner_filter_falls_back_to_shuffle_join(spark, data_dir):

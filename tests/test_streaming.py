@@ -31,7 +31,7 @@ def test_sets_ingest_with_restart(spark, data_dir, scratch):
     partial = store.read(ingest.SETS_STATE).count()
     assert partial > 0
     # A restart with all files processes only what is new.
-    ingest.ingest_sets(spark, f"{source}/part_*", store, max_files_per_trigger=2, with_counts=True,
+    ingest.ingest_sets(spark, f"{source}/part_*", store, max_files_per_trigger=2,
                        id_range=2_000)
     assert len(spark.sql(f"SHOW PARTITIONS {store.qualified(ingest.SETS_STATE)}").collect()) > 5
     got = store.read(ingest.SETS_STATE).select(*ingest.SET_COLUMNS).collect()
@@ -52,7 +52,7 @@ def test_older_version_never_replaces(spark, scratch):
     spark.createDataFrame([new], SET_ROWS_SCHEMA).write.parquet(f"{scratch}/in/a")
     ingest.ingest_sets(spark, f"{scratch}/in/*", store)
     spark.createDataFrame([old, new], SET_ROWS_SCHEMA).write.parquet(f"{scratch}/in/b")
-    ingest.ingest_sets(spark, f"{scratch}/in/*", store, with_counts=True)
+    ingest.ingest_sets(spark, f"{scratch}/in/*", store)
     rows = store.read(ingest.SETS_STATE).collect()
     assert len(rows) == 1 and rows[0]["winner_id"] == "a"
     day = ingest.daily_first_reports(store).collect()

@@ -89,3 +89,35 @@ def test_replace_partitions_touches_only_given_buckets(spark, store):
         store.replace_partitions(repeated, "keyed", "bucket", ["id"])
     assert {r["id"]: r["v"] for r in store.read("keyed").collect()} == got
     assert [t.name for t in spark.catalog.listTables(store.database) if "staging" in t.name] == []
+
+
+@pytest.mark.parametrize("stop_at", ["first rename", "second rename", "drop"])
+def test_stopped_replacement_leaves_a_readable_table(spark, store, monkeypatch, stop_at):
+    old, new = (spark.createDataFrame([(i, v)], "id long, v string") for i, v in ((1, "old"), (2, "new")))
+    store.replace(old, "things", ["id"])
+    calls = {"rename": store._rename, "drop": store.drop, "renamed": 0}
+
+    def rename(a, b):
+        calls["renamed"] += 1
+        if (stop_at, calls["renamed"]) in {("first rename", 1), ("second rename", 2)}:
+            raise KeyboardInterrupt
+        calls["rename"](a, b)
+
+    def drop(name):
+        if stop_at == "drop" and name.endswith("__backup"):
+            raise KeyboardInterrupt
+        calls["drop"](name)
+    monkeypatch.setattr(store, "_rename", rename)
+    monkeypatch.setattr(store, "drop", drop)
+    with pytest.raises(KeyboardInterrupt):
+        store.replace(new, "things", ["id"])
+    rows = TableStore(spark, store.database).read("things").collect()
+    assert [r.v for r in rows] == (["new"] if stop_at == "drop" else ["old"])
+
+
+def test_replacement_without_a_key_is_held_against_the_stored_one(spark, store):
+    store.replace(spark.createDataFrame([(1, "a")], "id long, v string"), "things", ["id"])
+    with pytest.raises(KeyViolation):
+        store.replace(spark.createDataFrame([(1, "a"), (1, "b")], "id long, v string"), "things")
+    store.replace(spark.createDataFrame([(3, "c")], "id long, v string"), "things")
+    assert store.key_of("things") == ["id"]
