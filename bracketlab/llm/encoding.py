@@ -12,7 +12,6 @@ import os
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from bracketlab.llm import words
 
@@ -61,31 +60,32 @@ class PieceEncoder:
     the memory starts afresh, which changes the speed only.
     """
 
-    def __init__(self, encode, most_pieces: int = 1_000_000):
+    def __init__(self, encode, most_pieces: int = 750_000):
         self._encode, self._most = encode, most_pieces
         self._forget()
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.string())
+        self._known: dict[str, int] = {}
         self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, pieces: pa.Array) -> None:
-        if len(pieces):
-            ids, counts = self._encode(pieces.to_pylist())
+    def _learn(self, pieces: list[str]) -> None:
+        new = [piece for piece in pieces if piece not in self._known]
+        if new:
+            ids, counts = self._encode(new)
             self._ids = np.concatenate([self._ids, np.asarray(ids, np.uint32)])
             self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
-            self._known = pa.concat_arrays([self._known, pieces])
+            self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
 
     def learn(self, texts: pa.Array) -> None:
         """Encode every new piece of a batch in one call, ahead of the texts themselves."""
         if len(self._known) > self._most:
             self._forget()
-        new = pa.array([], pa.string())
+        found = pa.array([], pa.string())
         for _, data, offsets in words.blocks(texts, 8 * words.BLOCK_BYTES):
             if len(data):
-                found = piece_strings(data, cut_pieces(data, offsets)).unique()
-                new = pa.concat_arrays([new, found]).unique()
-        self._learn(new.filter(pc.is_null(pc.index_in(new, self._known))))
+                pieces = piece_strings(data, cut_pieces(data, offsets)).unique()
+                found = pa.concat_arrays([found, pieces]).unique()
+        self._learn(found.to_pylist())
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids (unsigned 32-bit) and where each text's begin and end."""
@@ -95,11 +95,9 @@ class PieceEncoder:
         pieces = piece_strings(data, cuts).dictionary_encode()
         if len(self._known) > 2 * self._most:
             self._forget()
-        places = pc.index_in(pieces.dictionary, self._known)
-        if places.null_count:
-            self._learn(pieces.dictionary.filter(pc.is_null(places)))
-            places = pc.index_in(pieces.dictionary, self._known)
-        places = places.to_numpy().astype(np.int64)[pieces.indices.to_numpy()]
+        names = pieces.dictionary.to_pylist()
+        self._learn(names)
+        places = np.fromiter(map(self._known.__getitem__, names), np.int64, len(names))[pieces.indices.to_numpy()]
         starts = self._ends[places]
         lengths = self._ends[places + 1] - starts
         bounds = np.concatenate([[0], np.cumsum(lengths)])
