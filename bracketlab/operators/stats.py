@@ -79,6 +79,33 @@ def character_popularity(raw_players: DataFrame) -> DataFrame:
         F.sum("played").cast("bigint").alias("total_played"))
 
 
+def secondary_characters(raw_players: DataFrame) -> DataFrame:
+    """Per main character and other character: how many players of that main also play the
+    other one, their share, the share among players of all further mains, and the ratio.
+
+    The players are aggregated once to counts per pair of characters; everything after
+    that works on those counts.
+    """
+    entries = P.character_entries(F.col("characters"))
+    played = F.transform(F.filter(entries, lambda e: e["played"] > 0), lambda e: e["character"])
+    players = (latest_player_rows(raw_players)
+               .select(P.main_by_max(entries)["character"].alias("main"), F.array_distinct(played).alias("played"))
+               .where("main IS NOT NULL"))
+    # Each player's own main is among the characters played, so that pair counts the main's players.
+    pairs = players.select("main", F.explode("played").alias("other")).groupBy("main", "other").agg(
+        F.count(F.lit(1)).alias("players"))
+    mains = pairs.where("main = other").select("main", F.col("players").alias("of_main"))
+    everyone = mains.agg(F.sum("of_main")).scalar()
+    usual = (pairs.groupBy("other").agg(
+        F.sum(F.when(F.col("main") != F.col("other"), F.col("players"))).alias("also"),
+        F.coalesce(F.sum(F.when(F.col("main") == F.col("other"), F.col("players"))), F.lit(0)).alias("own"))
+        .select("other", (F.col("also") / (everyone - F.col("own"))).alias("usual_share")))
+    share = F.col("players") / F.col("of_main")
+    return (pairs.where("main != other").join(mains, "main").join(usual, "other")
+            .select("main", "other", "players", share.alias("share"), "usual_share",
+                    (share / F.col("usual_share")).alias("lift")))
+
+
 def tournament_summary(tournaments: DataFrame, sets: DataFrame) -> DataFrame:
     """Per tournament: sets played and distinct seated players (0 when none)."""
     seats = sets.select("tournament_key", F.explode(F.array(
@@ -126,6 +153,22 @@ SELECT player_id, sets, wins, losses,
 FROM agg
 """
 
+SECONDARY_CHARACTERS_SQL = CLEANED_TABLES_CTE + """
+, also AS (
+  SELECT DISTINCT m.player_id, m.character AS main, e.character AS other
+  FROM mains m JOIN player_entries e ON e.player_id = m.player_id
+  WHERE e.played > 0 AND e.character <> m.character
+), pairs AS (
+  SELECT main, other, count(*) AS players FROM also GROUP BY main, other
+), usual AS (
+  SELECT other, count(*) / (SELECT count(*) FROM mains m WHERE m.character <> also.other) AS usual_share
+  FROM also GROUP BY other
+)
+SELECT p.main, p.other, p.players, p.players / m.n AS share, u.usual_share, p.players / m.n / u.usual_share AS lift
+FROM pairs p JOIN (SELECT character, count(*) AS n FROM mains GROUP BY character) m ON m.character = p.main
+JOIN usual u ON u.other = p.other
+"""
+
 HEAD_TO_HEAD_RECORDS_SQL = CLEANED_TABLES_CTE + """
 SELECT least(p1_id, p2_id) AS player_a, greatest(p1_id, p2_id) AS player_b, count(*) AS sets,
        count(*) FILTER (WHERE winner_id = least(p1_id, p2_id)) AS a_wins,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bracketlab.functions.hashing import DEFAULT_SEED
-from bracketlab.operators import approx, cleaning, datasets, explore, quality, stats
+from bracketlab.operators import approx, cleaning, datasets, explore, history, quality, stats
 from bracketlab.sources.raw import load_raw, raw_table
 
 
@@ -111,6 +111,10 @@ def sets_without_rare_winners(spark: SparkSession, folder: str, min_wins: int =
     return datasets.without_rare_winners(clean_sets(spark, folder), clean_players(spark, folder), min_wins)
 
 
+def prior_form_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    return history.prior_form_dataset(_sets(spark, folder), _tournaments(spark, folder))
+
+
 # Exploration ------------------------------------------------------------------
 
 def player_lookup(spark: SparkSession, folder: str, player_id: str = "4096") -> DataFrame:
@@ -181,6 +185,10 @@ def character_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return stats.character_popularity(_players(spark, folder))
 
 
+def secondary_characters(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.secondary_characters(_players(spark, folder))
+
+
 def tournament_summary(spark: SparkSession, folder: str) -> DataFrame:
     return stats.tournament_summary(clean_tournaments(spark, folder), clean_sets(spark, folder))
 
@@ -293,6 +301,15 @@ def precision_recall_curve(spark: SparkSession, folder: str, min_wins: int = 100
     return evaluation.precision_recall_curve(baseline_win_scores(spark, folder, min_wins))
 
 
+def yearly_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each year's sets can be predicted from earlier years. The dataset is
+    written once to the checkpoint folder, since every year's fit reads it."""
+    from bracketlab.ml import forecast
+    from bracketlab.session import checkpoint_root
+    checkpoint_root(spark)
+    return forecast.yearly_forecast(prior_form_dataset(spark, folder).checkpoint(eager=True))
+
+
 # Boosted-tree model ------------------------------------------------------------
 # MLlib grows each tree with one distributed pass per level, so a full fit of up to
 # ``model.MAX_TREES`` trees is a job of many minutes even on small inputs. Every function
