@@ -20,8 +20,20 @@ MOST_JUNK = 0.5
 DEVIATIONS = 2.0
 #: Limits of a prior's weight, in pages.
 LEAST_WEIGHT, MOST_WEIGHT = 10.0, 1000.0
-#: A page is junk if more than this part of its characters are symbols or exclamation marks in a row.
+#: A page is junk if more than this part of its characters are symbols or exclamation marks in a row,
 JUNK_SHARE = 0.03
+#: or if more than this part are single words repeated five times or more in a row.
+REPEATED_SHARE = 0.2
+#: Words of a url that mark its page as junk by themselves.
+SPAM_WORDS = ("casino", "casinos", "cialis", "jackpot", "jackpots", "porn", "porno", "viagra", "xxx")
+#: Words that do so only along with one from the second group, as they are common elsewhere.
+SPAM_PAIRS = (
+    (("bet", "bets", "betting", "gambling", "poker", "slots"), ("bonus", "free", "online", "win")),
+    (("drugs", "meds", "pharmacy", "pill", "pills"), ("buy", "cheap", "discount")),
+    (("adult", "nude", "sex"), ("cam", "cams", "chat", "dating", "hot", "live", "video", "videos", "x")),
+    (("ad", "ads", "popup", "popups"), ("click", "clicks", "serve", "server", "track", "tracker", "tracking")),
+    (("backlink", "backlinks", "link", "links", "seo", "spam"), ("farm", "farms")),
+)
 
 
 def url_host(url: Column) -> Column:
@@ -49,10 +61,27 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> t
     return rule, verdict
 
 
-def junk_page(html: Column) -> Column:
-    """A page's outcome from its own markup: is it full of runs of symbols?"""
-    runs = F.length(html) - F.length(F.regexp_replace(html, r"[%$*#|!]{2,}|(?:&amp;){2,}", ""))
-    return F.coalesce(runs > F.length(html) * JUNK_SHARE, F.lit(False))
+def spam_url(url: Column) -> Column:
+    """Do whole words of a url's host and path advertise gambling, drugs, sex, ad tracking or link farms?"""
+    found = F.split(F.lower(F.concat_ws("/", url_host(url), url_path(url))), r"[^\p{L}\p{N}]+")
+
+    def any_of(terms: tuple[str, ...]) -> Column:
+        return F.arrays_overlap(found, F.array(*map(F.lit, terms)))
+
+    spam = any_of(SPAM_WORDS)
+    for terms, company in SPAM_PAIRS:
+        spam = spam | (any_of(terms) & any_of(company))
+    return spam
+
+
+def junk_page(url: Column, html: Column) -> Column:
+    """A page's outcome: does its url name spam, or is its markup full of runs of symbols or of one word?"""
+    def share(runs: str) -> Column:
+        return (F.length(html) - F.length(F.regexp_replace(html, runs, ""))) / F.length(html)
+
+    symbols = share(r"[%$*#|!]{2,}|(?:&amp;){2,}") > JUNK_SHARE
+    repeats = share(r"(?<![^\s>])([^\s<>]{1,40}+)(?:\s\1(?![^\s<])){4,}+") > REPEATED_SHARE
+    return spam_url(url) | F.coalesce(symbols | repeats, F.lit(False))
 
 
 def _prior_weight(groups: DataFrame) -> float:
@@ -103,11 +132,11 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str]], junk: Column | N
                 id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
-    ``junk`` is the labelled outcome of each page, by default read off its markup. A url
+    ``junk`` is the labelled outcome of each page, by default read off its url and markup. A url
     that is null or has no ``://`` has an empty host and path and shares the reputation
     of the empty host. Null ids and repeated rows are judged each; other columns are ignored.
     """
-    outcome = junk_page(F.col(html_col)) if junk is None else F.coalesce(junk, F.lit(False))
+    outcome = junk_page(F.col(url_col), F.col(html_col)) if junk is None else F.coalesce(junk, F.lit(False))
     rates = host_rates(pages.select(url_host(F.col(url_col)).alias("host"), outcome.alias("junk")))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     parts = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))

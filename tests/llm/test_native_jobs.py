@@ -44,6 +44,20 @@ def test_reputation_shrinks_small_hosts_to_their_domain(spark):
     assert rates["new.spam.org"] > rates["lone.info"] > rates["h1.good.org"]
 
 
+def test_hosts_full_of_junk_are_blocked_without_labels(spark):
+    # Made-up pages: the hosts and their texts are invented for the test.
+    plain, symbols = "<p>" + "some words of a plain page " * 9, "<p>" + "win $$$ now !!! " * 9
+    repeated = "<p>" + "offer " * 40 + "</p>" + plain[:60]
+    sites = {"www.cheap-pills.example.com": plain, "free-bets.example.org": plain, "a.example.net": symbols,
+             "b.example.net": repeated, "farm.example.org": plain, "adult-education.example.org": plain,
+             "cheap-flights.example.com": plain, "news.example.com": plain}
+    rows = [(f"http://{host}/en/{i}", html, host) for host, html in sites.items() for i in range(60)]
+    rows += [("http://news.example.com/en/casino", plain, "news.example.com"), ("http://news.example.com/", None, "")]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], PAGES)
+    got = host_reputation.judge_pages(pages, []).where("verdict = 'block'").groupBy("host").count().collect()
+    assert {tuple(r) for r in got} == {(host, 60) for host in list(sites)[:4]}
+
+
 def test_hilbert_neighbours_touch(spark):
     points = spark.createDataFrame(list(itertools.product(range(8), repeat=3)), "x int, y int, z int")
     order = points.select("*", hilbert_shards.hilbert_index([F.col(c) for c in "xyz"], 3).alias("h")).collect()
