@@ -1,7 +1,7 @@
 """Quality rules from compression: text that repeats itself or cannot be compressed.
 
 Zstandard ratios (raw bytes by compressed bytes) of a whole text and of its chunks of
-``CHUNK_BYTES`` must lie within limits that depend on the length, since short texts never
+``CHUNK_BYTES`` (the last one may be shorter) must lie within limits that depend on the length, since short texts never
 compress well. Prose in any language stays well inside them; lists of one repeated word
 lie above, random or encoded data below. Plain counts of words, symbols and repeats are
 measured in the same pass.
@@ -19,7 +19,7 @@ from bracketlab.llm import words
 CHUNK_BYTES = 4096
 #: (least bytes, lowest ratio, highest ratio): a text is held against the last row that it reaches.
 LIMITS = ((0, 0.0, 3.5), (256, 1.1, 3.5), (1024, 1.35, 3.75), (4096, 1.4, 4.0), (16384, 1.45, 4.5), (65536, 1.5, 5.0))
-#: A text fails if more than this part of its whole chunks lies outside the limits of their length.
+#: A text fails if more than this part of its bytes is in chunks outside the limits of their length.
 BAD_CHUNKS = 0.25
 LEAST_WORDS, REPEAT_PERCENT = 50, 50
 
@@ -84,10 +84,13 @@ def _measure(texts: pa.Array) -> pa.Array:
         sizes, ratios, bad = np.diff(offsets), [], []
         for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
             ratios.append((b - a) / len(compress(data[a:b].data)) if b > a else 1.0)
-            low, high = _limits(CHUNK_BYTES)
-            chunks = [CHUNK_BYTES / len(compress(data[c:c + CHUNK_BYTES].data))
-                      for c in range(a, b - CHUNK_BYTES + 1, CHUNK_BYTES)]
-            bad.append(sum(not low <= r <= high for r in chunks) / max(1, len(chunks)))
+            outside = 0
+            for c in range(a, b, CHUNK_BYTES):
+                size = min(CHUNK_BYTES, b - c)
+                low, high = _limits(size)
+                ratio = ratios[-1] if size == b - a else size / len(compress(data[c:c + size].data))
+                outside += 0 if low <= ratio <= high else size
+            bad.append(outside / max(1, b - a))
         for column, values in zip(columns, [*_counts(data, offsets), sizes, ratios, bad], strict=True):
             column.append(np.asarray(values))
     kinds = [pa.int64()] * 6 + [pa.float64()] * 2
@@ -102,7 +105,7 @@ def measures(text: Column) -> Column:
     ``n_words``, ``word_chars`` (their characters), ``n_symbols`` (of ``#*$%&|<>``),
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words``
     (words in a run of three words that occurs twice or more), ``n_bytes``, ``ratio``, and
-    ``bad_chunks`` (part of the chunks outside the limits). A null text counts as empty.
+    ``bad_chunks`` (part of the bytes in chunks outside the limits). A null text counts as empty.
     """
     return F.arrow_udf(_measure, _MEASURES)(text)
 

@@ -43,3 +43,14 @@ def test_verdicts(documents, prose):
     got = {r.doc_id: (r.base_failed, r.kept) for r in judge_documents(documents(list(enumerate(texts)))).collect()}
     assert got == {0: (False, True), 1: (False, True), 2: (False, False), 3: (True, False), 4: (True, False),
                    5: (False, False)}
+
+
+def test_the_last_part_of_a_text_is_measured(documents, prose):
+    # Made-up text: prose, and behind it encoded random bytes that do not fill a whole chunk.
+    noise = base64.b64encode(random.Random(3).randbytes(4000)).decode()
+    start = prose(2000)[:4096]
+    tail = " ".join(noise[i:i + 60] for i in range(0, 5000, 60))[:4095]
+    texts = [start + tail, start + prose(2000)[:4095], start + tail[:300], start[:2000] + prose(30)]
+    got = {r.doc_id: r for r in judge_documents(documents(list(enumerate(texts)))).collect()}
+    assert [got[i].kept for i in range(4)] == [False, True, True, True]
+    assert got[0].ratio > 1.4 and got[0].bad_chunks == 4095 / 8191
