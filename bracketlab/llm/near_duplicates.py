@@ -32,8 +32,9 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 32, 4
 SAMPLES, SKETCH_LONGS = 512, 32
-#: Estimates that lie this far below the threshold are rejected: over four standard deviations.
-MARGIN = 0.09
+#: Estimates that lie this far below the threshold are rejected: about five standard deviations, so
+#: that fewer pairs at the threshold are lost here than by the bands.
+MARGIN = 0.11
 PIVOT_ROUNDS = 2
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

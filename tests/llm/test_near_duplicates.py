@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+
+from bracketlab.llm import near_duplicates
 from bracketlab.llm.near_duplicates import link_near_duplicates
 
 
@@ -67,3 +70,13 @@ def test_missing_ids_and_empty_tables(documents, prose):
     got = {tuple(r) for r in link_near_duplicates(documents([(None, text), (3, text), (4, text)])).collect()}
     assert got == {(None, 26, None, True), (3, 26, 3, True), (4, 26, 3, False)}
     assert link_near_duplicates(documents([])).collect() == []
+
+
+def test_screen_passes_pairs_at_the_threshold():
+    """4.6 standard deviations leave out about two pairs in a million, the bands about five."""
+    union = np.random.default_rng(3).integers(0, 2**64, (4000, 32), dtype=np.uint64)
+    x, y = (near_duplicates.odd_sketches(np.stack([(part * f).min(axis=1) for f in near_duplicates._FACTORS], axis=1))
+            for part in (union[:, :28], union[:, 4:]))  # 24 of 32 in common
+    bits = np.bitwise_count((x ^ y).view(np.uint64)).sum(axis=1)
+    limit = near_duplicates.differing_bits(near_duplicates.PERCENT / 100 - near_duplicates.MARGIN)
+    assert limit >= bits.mean() + 4.6 * bits.std()
