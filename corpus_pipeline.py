@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from bracketlab.llm import compression_bands, near_duplicates, packing, repeated_spans, weak_labels
 from bracketlab.llm.storage import saved
@@ -27,12 +28,16 @@ def drop_rule_breakers(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies; of rows with one id, one row.
+    """One document of each group of near copies, that with the smallest id.
 
-    Rows without an id belong to no group and stay.
+    Rows that share an id are told apart by their texts; of rows with one id and text, the
+    first by the other columns stays. Rows without an id belong to no group and stay.
     """
-    copies = near_duplicates.link_near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    first = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    known = docs.where("doc_id IS NOT NULL").withColumn(
+        "key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    copies = near_duplicates.link_near_duplicates(known, "key").where("NOT kept").select("key").distinct()
+    place = F.row_number().over(Window.partitionBy("key").orderBy(*docs.columns))
+    first = known.join(copies, "key", "left_anti").withColumn("place", place).where("place = 1")
     return first.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 

@@ -40,6 +40,16 @@ def test_stages_drop_junk_copies_and_passages(spark, prose, scratch):
     assert np.mean([r.length for r in packed]) <= 1024
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark, prose, scratch):
+    one, other, third = prose(90), prose(90), prose(90)
+    rows = [(1, one, "en", "b", 1), (1, one, "en", "a", 1), (1, other, "en", "a", 1), (2, f"{other} more", "en", "a", 1),
+            (2, third, "en", "a", 1), (None, third, "en", "a", 1)]
+    for parts in (1, 4):
+        docs = saved(spark.createDataFrame(rows, COLUMNS).repartition(parts), "shared-ids")
+        got = corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()
+        assert sorted(map(tuple, got), key=str) == sorted([rows[1], rows[2], rows[4], rows[5]], key=str)
+
+
 def test_run_on_an_empty_table(spark, scratch):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
