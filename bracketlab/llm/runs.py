@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketlab.llm import (compression_bands, hilbert_shards, host_reputation, learned_partitions, merge_replay,
-                            near_duplicates, packing, repeated_spans, token_files, weak_labels)
+from bracketlab.llm import (compression_bands, hilbert_shards, host_reputation, language_id, learned_partitions,
+                            merge_replay, near_duplicates, packing, pivot_codes, repeated_spans, term_tries,
+                            token_files, weak_labels)
 from bracketlab.session import scratch_path
 
 #: How the rank files' vocabularies split a text before merging.
@@ -97,3 +98,19 @@ def span_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeated_spans.remove_repeated_spans(_documents(spark, folder).select("doc_id", "text")).select("doc_id", "cut.*")
     spaced = F.regexp_replace(F.btrim("text", F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+", " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's short code, with the error that the code leaves."""
+    return pivot_codes.encode_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def best_documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents of all that match each benchmark item best."""
+    return term_tries.best_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learnt from two thirds of the documents by a hash of their ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return language_id.identify_languages(_documents(spark, folder), held_out)
