@@ -52,19 +52,25 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+#: What a known piece takes besides its characters: text object, number and table entry.
+PIECE_BYTES = 180
+
+
 class PieceEncoder:
     """Ids of texts, by way of their distinct pieces.
 
     ``encode`` takes a list of pieces and returns all ids in a row and the number of ids
-    of each piece. Pieces stay known between batches, up to ``most_pieces``; beyond that
-    the memory starts afresh, which changes the speed only.
+    of each piece. Pieces stay known between the batches of a task, up to about ``most_bytes``;
+    beyond that the memory starts afresh, which changes the speed only.
     """
 
-    def __init__(self, encode, most_pieces: int = 750_000):
-        self._encode, self._most = encode, most_pieces
-        self._forget()
+    def __init__(self, encode, most_bytes: int = 64 << 20):
+        self._encode, self._most = encode, most_bytes
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all known pieces. Tasks end with this, since a worker process outlives them."""
+        self._bytes = 0
         self._known: dict[str, int] = {}
         self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -74,12 +80,13 @@ class PieceEncoder:
             ids, counts = self._encode(new)
             self._ids = np.concatenate([self._ids, np.asarray(ids, np.uint32)])
             self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
+            self._bytes += sum(map(len, new)) + PIECE_BYTES * len(new)
             self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
 
     def learn(self, texts: pa.Array) -> None:
         """Encode every new piece of a batch in one call, ahead of the texts themselves."""
-        if len(self._known) > self._most:
-            self._forget()
+        if self._bytes > self._most:
+            self.forget()
         found = pa.array([], pa.string())
         for _, data, offsets in words.blocks(texts, 8 * words.BLOCK_BYTES):
             if len(data):
@@ -93,8 +100,8 @@ class PieceEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         cuts = cut_pieces(data, offsets)
         pieces = piece_strings(data, cuts).dictionary_encode()
-        if len(self._known) > 2 * self._most:
-            self._forget()
+        if self._bytes > 2 * self._most:
+            self.forget()
         names = pieces.dictionary.to_pylist()
         self._learn(names)
         places = np.fromiter(map(self._known.__getitem__, names), np.int64, len(names))[pieces.indices.to_numpy()]

@@ -10,9 +10,12 @@ Every document becomes its set of distinct five-word shingles (A-Z in lower case
    below the threshold are not looked at further.
 4. The remaining pairs are confirmed on the full shingle sets.
 
-Pairs are formed in rounds. The first rounds compare the members of a bucket with one
-pivot only; the last compares members that still lie in different components. A large
-group of mutual near copies is therefore joined by a few links a member.
+Pairs are formed in rounds. In the first rounds the members of a bucket are compared with one
+pivot only, so a large group of mutual near copies is joined by a few links a member. Texts on one
+template that stay just below the threshold would still meet in all pairs at the end. The last
+round avoids that by what it knows of the first pivot: two sets of which not both are linked to it
+can hardly be linked to each other unless they share shingles that the pivot lacks, and the rarest
+of those are enough to find them.
 """
 
 from __future__ import annotations
@@ -35,7 +38,10 @@ SAMPLES, SKETCH_LONGS = 512, 32
 #: Estimates that lie this far below the threshold are rejected: about five standard deviations, so
 #: that fewer pairs at the threshold are lost here than by the bands.
 MARGIN = 0.11
-PIVOT_ROUNDS = 2
+#: Rounds with pivots go on while each leaves at most this share of the open components.
+WORTH_A_ROUND, MOST_PIVOT_ROUNDS = 0.9, 8
+#: Pairs are looked for by shingles with at most so many holders, or a tenth of their group.
+FEW = 20
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SALTS = np.random.default_rng(8).integers(1, 2**64, SAMPLES, dtype=np.uint64)
@@ -124,6 +130,53 @@ def _similar(a: str, b: str):
     return (small * 100 >= large * PERCENT) & (bits <= differing_bits(PERCENT / 100 - MARGIN))
 
 
+def _central_pivots(members: DataFrame) -> DataFrame:
+    """For each bucket the member that meets most others in all its buckets: the middle of its group."""
+    sizes = members.groupBy("band").agg(F.count("*").alias("size"))
+    met = members.join(sizes, "band").groupBy("id").agg(F.sum("size").alias("met"))
+    best = F.max_by("id", F.struct("met", F.xxhash64("id")))
+    return members.join(met, "id").groupBy("band").agg(best.alias("m"))
+
+
+def _open_pairs(placed: DataFrame, pivots: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) within a bucket that lie in different components and may be linked.
+
+    Let the centre be the pivot's set with all shingles that many of its group hold, and
+    ``inside`` a set's overlap with it. A link between x and y needs an overlap of
+    3/7 (|x| + |y|), of which the centre holds the smaller ``inside`` at most. So x must share at
+    least 3/4 |x| - ``inside`` shingles outside the centre, and sharing none is possible only if
+    each size is at most the other's ``reach``, 7/3 ``inside`` - size.
+    """
+    groups = placed.join(pivots, "band").select("m", "id", "root").distinct()
+    heads = groups.where("id = m").select("m", F.col("root").alias("m_root")).distinct()
+    middle = sets.groupBy(F.col("id").alias("m")).agg(F.min("shingles").alias("middle"))
+    outside = saved(groups.join(sets, "id").join(middle, "m").select(
+        "m", "id", "root", F.monotonically_increasing_id().alias("row"), F.size("shingles").alias("n"),
+        F.array_except("shingles", "middle").alias("outside")), "pivot-groups")
+    totals = outside.groupBy("m").agg(F.count("*").alias("members"), F.min("n").alias("least")).join(heads, "m")
+    tokens = outside.select("m", "row", "root", F.explode("outside").alias("token"))
+    holders = tokens.groupBy("m", "token").agg(F.count("*").alias("holders"), F.min("root").alias("low"),
+                                               F.max("root").alias("high"))
+    ranked = tokens.join(holders, ["m", "token"]).join(totals, "m").where(F.col("holders") <= F.greatest(F.lit(FEW), F.col("members") / 10)).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "token", "low", "high"))).alias("ranked"))
+    ranked = F.coalesce("ranked", F.array().cast(ranked.schema["ranked"].dataType)), ranked
+    inside = F.col("n") - F.size("ranked")
+    members = saved(outside.drop("outside").join(ranked[1], "row", "left").withColumn("ranked", ranked[0]).join(totals, "m")
+                    .withColumns({"reach": F.floor(inside * 7 / 3 - F.col("n")),
+                                  "needed": F.greatest(F.lit(1), F.ceil(F.col("n") * PERCENT / 100 - inside))}),
+                    "group-members")
+
+    # Sets with k shingles outside that share some of them share one of the rarest k - needed + 1.
+    first = F.greatest(F.lit(0), F.size("ranked") - F.col("needed") + 1).cast("int")
+    rare = members.select("m", "id", "root", F.inline(F.slice("ranked", F.lit(1), first))).where("low < high")
+    sharing = rare.alias("x").join(rare.alias("y"), ["m", "token"]).where("x.root < y.root")
+    # Whoever is linked to the pivot is in its component, so one of two components is another.
+    x, y = members.where("root != m_root AND reach >= least").alias("x"), members.alias("y")
+    sized = x.join(y, "m").where("x.root != y.root AND y.n <= x.reach AND x.n <= y.reach")
+    both = [F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")]
+    return sharing.select(*both).union(sized.select(*both))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
@@ -170,24 +223,24 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # An id with several texts ties their classes together.
     links = (filled.select("id", *prints).join(classes, prints).groupBy("id")
              .agg(F.max("a").alias("a"), F.min("a").alias("b")).where("a != b").select("a", "b"))
-    placed = members.withColumn("root", F.col("id"))
-    for turn in range(PIVOT_ROUNDS):
-        pivots = placed.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "root")).alias("pivot"))
-        pairs = (placed.join(pivots, "band").where("root != pivot.root")
-                 .select(F.greatest("id", "pivot.id").alias("a"), F.least("id", "pivot.id").alias("b")))
+    placed, central = members.withColumn("root", F.col("id")), saved(_central_pivots(members), "pivots")
+    before = None
+    for turn in range(MOST_PIVOT_ROUNDS):
+        pivots = central if turn == 0 else placed.groupBy("band").agg(
+            F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("m"))
+        heads = placed.select("band", F.col("id").alias("m"), F.col("root").alias("m_root"))
+        pairs = (placed.join(pivots.join(heads, ["band", "m"]), "band").where("root != m_root")
+                 .select(F.greatest("id", "m").alias("a"), F.least("id", "m").alias("b")))
         roots = saved(components(links.union(_confirmed(screened(pairs), sets))), "roots")
         links = roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
         placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         placed = saved(placed.join(mixed.select("band"), "band"), "open-buckets")
-    rest = placed.join(sketches, "id")
-    x, y = rest.alias("x"), rest.alias("y")
-    first_common = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")  # each pair once
-    pairs = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
-                    & _similar("x", "y") & first_common)
-             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    roots = components(links.union(_confirmed(pairs, sets)))
+        left = placed.select("root").distinct().count()
+        if before is not None and left > WORTH_A_ROUND * before:
+            break
+        before = left
+    roots = components(links.union(_confirmed(screened(_open_pairs(placed, central, sets)), sets)))
 
     placed = classes.join(roots.withColumnRenamed("id", "a"), "a", "left").select(
         *prints, F.coalesce("root", "a").alias("component"))

@@ -101,6 +101,7 @@ def _packer(definition: str, end_id: int, capacity: int):
                                            [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(own)]),
                      pa.array(totals[doc][order]), pa.array(sequence[order]), pa.array(place[order])],
                     names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+        encode.forget()
     return pack_batches
 
 

@@ -52,6 +52,7 @@ def _writer(folder: str, definition: str, end_id: int, width: int):
                     n_documents += len(bounds) - 1
                     n_tokens += len(ids) + len(bounds) - 1
             places.write(np.array([n_tokens], "<u8").tobytes())
+        encode.forget()
         yield pa.RecordBatch.from_arrays(
             [pa.array([part], pa.int32()), pa.array([name]), pa.array([width], pa.int32()),
              pa.array([n_documents]), pa.array([n_tokens])],

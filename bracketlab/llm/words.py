@@ -50,7 +50,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
             factors = np.full(size, base, np.uint64)
             factors[0] = 1
             grown.append(np.multiply.accumulate(factors))
-        if size > 16 * BLOCK_BYTES:
+        if size > 2 * BLOCK_BYTES:  # one very long word: not worth keeping
             return grown[0], grown[1]
         _powers = (grown[0], grown[1])
     return _powers[0][:n], _powers[1][:n]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -65,6 +66,23 @@ def test_large_group_of_near_copies_is_one_component(documents, prose):
     assert got.where("kept").count() == 1
 
 
+def test_texts_just_below_the_threshold_do_not_meet_in_all_pairs(documents, prose, monkeypatch):
+    """Two thousand texts on one template, most of them unlike each other by a hair."""
+    template, rng = prose(150), random.Random(4)
+    rows = [(0, template)] + [(i, edited(template, rng.sample(range(1000 * i, 1000 * i + 150), 6))) for i in range(1, 2001)]
+    counts, open_pairs = [], near_duplicates._open_pairs
+
+    def counted(*args):
+        pairs = open_pairs(*args)
+        counts.append(pairs.count())
+        return pairs
+    monkeypatch.setattr(near_duplicates, "_open_pairs", counted)
+    got = sorted(tuple(r) for r in link_near_duplicates(documents(rows)).collect())
+    assert got == expected(rows)
+    assert len({c for _, _, c, _ in got}) > 500
+    assert counts[0] < 10 * len(rows)
+
+
 def test_missing_ids_and_empty_tables(documents, prose):
     text = prose(30)
     got = {tuple(r) for r in link_near_duplicates(documents([(None, text), (3, text), (4, text)])).collect()}
