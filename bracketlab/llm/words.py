@@ -71,7 +71,12 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def blocks(texts: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of whole texts of at most ``most_bytes`` (one text at least): the first
-    text's index, the bytes and the offsets within them."""
+    text's index, the bytes and the offsets within them.
+
+    Worker processes outlive their tasks, and Arrow keeps freed memory for itself: what earlier
+    batches left is given back first.
+    """
+    pa.default_memory_pool().release_unused()
     data, offsets = flat(texts)
     first, n = 0, len(offsets) - 1
     while first < n:
