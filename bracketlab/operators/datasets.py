@@ -106,6 +106,18 @@ def matchup_dataset(sets: DataFrame, profiles: DataFrame, min_wins: int = 1000,
     return joined.select(*cols)
 
 
+def new_matchups(sets: DataFrame, profiles: DataFrame, min_wins: int = 1000,
+                 raw_sets: DataFrame | None = None) -> DataFrame:
+    """Features of the sets that :func:`matchup_dataset` leaves out although both players have a
+    main: those without a winner, or not won by a frequent winner."""
+    superset = frequent_winners(raw_sets.select("winner_id"), min_wins) if raw_sets is not None else None
+    new = semi_join_keys(sets, frequent_winners(sets, min_wins), "winner_id", how="left_anti", key_superset=superset)
+    for seat in (1, 2):
+        new = new.join(profiles.select(F.col("player_id").alias(f"p{seat}_id"), F.col("character").alias(f"c{seat}")),
+                       f"p{seat}_id")
+    return new.select("id", "p1_id", "p2_id", "c1", "c2", "location_names")
+
+
 def matchup_country_dataset(sets: DataFrame, profiles: DataFrame, tournaments: DataFrame,
                             min_wins: int = 1000, raw_sets: DataFrame | None = None) -> DataFrame:
     """Matchup rows of known tournaments with tournament and player countries."""

@@ -8,6 +8,8 @@ as it was.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from bracketlab.ml import model as M
 from bracketlab.ml.features import model_input_dataset
 from bracketlab.operators import cleaning, datasets, quality
 from bracketlab.operators.cleaning import CLEANED_TABLES_CTE
-from bracketlab.sources.raw import RawTables
+from bracketlab.session import written
+from bracketlab.sources.raw import RawTables, load_raw
 from bracketlab.sources.tables import TableStore, TableWrite
 
 
@@ -82,27 +85,67 @@ def quarantine_bad_sets(store: TableStore, table: str = "sets_quarantine") -> Da
     return store.read(table)
 
 
-def winner_model(store: TableStore, min_wins: int = 1000, max_trees: int = M.MAX_TREES,
-                 model_path: str | None = None) -> DataFrame:
-    """Fit the early-stopped classifier on the stored tables, save it and its metrics.
+def save_winner_model(store: TableStore, min_wins: int = 1000, max_trees: int = M.MAX_TREES,
+                      model_path: str | None = None) -> str | None:
+    """Fit the early-stopped classifier on the stored tables; save it, its metrics and parameters.
 
-    Writes ``winner_metrics`` (split, metric, value) and ``winner_trials``; saves the
-    model with its input schema and three example rows at ``model_path`` (default:
-    below the database's own folder).
+    Writes ``winner_metrics`` (split, metric, value) and ``winner_trials``, and saves the model
+    with its input schema and three example rows. Returns where: ``model_path``, or a new folder
+    below the database's own. Without training rows both tables are empty and there is no model.
+    A run that was stopped goes on from its last saved trees.
     """
-    inputs = model_input_dataset(store.read("sets"), stored_profiles(store), min_wins)
-    fitted = M.early_stopped_fit(inputs, M.BoostParams(), max_trees)
-    metrics = M.split_metrics(fitted.model, inputs)
-    store.replace(metrics, "winner_metrics", ["split", "metric"])
+    inputs = written(model_input_dataset(store.read("sets"), stored_profiles(store), min_wins), "model-input")
+    try:
+        fitted = M.early_stopped_fit(inputs, M.BoostParams(), max_trees)
+    except M.NothingToFit:
+        store.replace(M.trial_metrics_frame(store.spark, []).drop("trial"), "winner_metrics", ["split", "metric"])
+        store.replace(M.trials_frame(store.spark, []), "winner_trials", ["trial"])
+        return None
+    store.replace(M.split_metrics(fitted.model, inputs), "winner_metrics", ["split", "metric"])
     rows = {(r["split"], r["metric"]): r["value"] for r in store.read("winner_metrics").collect()}
     trial = [{"trial": 1, "params": fitted.params, "trees": fitted.best_trees, "metrics": rows,
               "val_f1": rows.get(("val", "f1")) or 0.0, "is_best": True}]
     store.replace(M.trials_frame(store.spark, trial), "winner_trials", ["trial"])
-    path = model_path or f"{_database_location(store)}/winner_model"
+    path = model_path or f"{_database_location(store)}/winner_model-{uuid.uuid4().hex[:12]}"
     M.save_model(fitted, path, inputs.where(F.col("split") == "train"))
+    return path
+
+
+def winner_model(store: TableStore, min_wins: int = 1000, max_trees: int = M.MAX_TREES,
+                 model_path: str | None = None) -> DataFrame:
+    """Run :func:`save_winner_model` and return the metrics it wrote."""
+    save_winner_model(store, min_wins, max_trees, model_path)
     return store.read("winner_metrics")
 
 
+def add_trial_results(store: TableStore, run: str, metrics: DataFrame, table: str = "trial_results") -> DataFrame:
+    """Put a tuning run's metrics (trial, split, metric, value) into the table that all runs share.
+
+    Only the rows of the same ``run`` are replaced, so runs stay side by side and a repeated run
+    changes nothing else. Returns the run's rows.
+    """
+    rows = metrics.withColumn("run", F.lit(run))
+    if store.exists(table):
+        rows = store.read(table).where(F.col("run") != run).unionByName(rows)
+    store.replace(rows, table, ["run", "trial", "split", "metric"])
+    return store.read(table).where(F.col("run") == run).drop("run")
+
+
+def import_csv_exports(folder: str, store: TableStore) -> DataFrame:
+    """Load the site's CSV exports of players, sets and tournaments and write the four cleaned tables.
+
+    The exports carry no report or start times. Cells may hold commas, quotes, line breaks and
+    outer spaces; empty cells are missing values. Returns every written set with its tournament's
+    name and both players' tags, NULL where they are unknown.
+    """
+    clean_raw_files(load_raw(store.spark, folder, fmt="csv", multi_line=True), store)
+    sets, players = store.read("sets"), store.read("players")
+    names = store.read("tournament").select(F.col("key").alias("tournament_key"), "cleaned_name")
+    tags = [players.select(F.col("player_id").alias(f"p{seat}_id"), F.col("tag").alias(f"tag{seat}")) for seat in (1, 2)]
+    return (sets.join(names, "tournament_key", "left").join(tags[0], "p1_id", "left").join(tags[1], "p2_id", "left")
+            .select(*sets.columns, "cleaned_name", "tag1", "tag2"))
+
+
 def _database_location(store: TableStore) -> str:
     rows = store.spark.sql(f"DESCRIBE DATABASE `{store.database}`").collect()
     info = {r[0]: r[1] for r in rows}
@@ -159,7 +202,6 @@ def full_refresh(raw: RawTables, store: TableStore, min_wins: int = 1000,
 
 def table_store(spark: SparkSession, database: str | None = None) -> TableStore:
     """A store for the jobs; without a name, a fresh database for this run."""
-    import uuid
     return TableStore(spark, database or f"bracketlab_{uuid.uuid4().hex[:8]}")
 
 

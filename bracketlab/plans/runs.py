@@ -8,9 +8,15 @@ The folder holds ``player_rows.parquet``, ``set_rows.parquet`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bracketlab.functions.hashing import DEFAULT_SEED
-from bracketlab.operators import approx, cleaning, datasets, explore, history, quality, stats
+from bracketlab.ml import explain
+from bracketlab.ml import model as M
+from bracketlab.ml.features import mode_imputed_features as mode_imputed
+from bracketlab.operators import approx, cleaning, datasets, explore, history, quality, ratings, stats
+from bracketlab.plans import jobs
+from bracketlab.session import written
 from bracketlab.sources.raw import load_raw, raw_table
 
 
@@ -310,107 +316,128 @@ def yearly_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.yearly_forecast(prior_form_dataset(spark, folder).checkpoint(eager=True))
 
 
+# Ratings ------------------------------------------------------------------------
+
+def player_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's strength from all results at once."""
+    return ratings.player_ratings(clean_sets(spark, folder))
+
+
+def skill_adjusted_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Wins per character pair beside those that the players' ratings predict."""
+    sets = written(clean_sets(spark, folder), "clean-sets")
+    return ratings.skill_adjusted_matchups(sets, player_profiles(spark, folder), ratings.player_ratings(sets))
+
+
 # Boosted-tree model ------------------------------------------------------------
-# MLlib grows each tree with one distributed pass per level, so a full fit of up to
-# ``model.MAX_TREES`` trees is a job of many minutes even on small inputs. Every function
-# here fits anew; to score with a model that is already saved use ``score_new_sets``.
+# A fit keeps its trees below ``spark.checkpoint.dir`` under a digest of its input and
+# parameters. Functions that need the same fit load it, and a stopped one goes on.
 
-def fitted_winner_model(spark: SparkSession, folder: str, min_wins: int = 1000,
-                        max_trees: int | None = None, trial: int = 1):
-    """The early-stopped classifier for one folder."""
-    from bracketlab.ml import model as M
-    inputs = model_input_dataset(spark, folder, min_wins)
-    return M.early_stopped_fit(inputs, M.trial_params(trial), max_trees or M.MAX_TREES)
+def _model_input(spark: SparkSession, folder: str, min_wins: int) -> DataFrame:
+    return written(model_input_dataset(spark, folder, min_wins), "model-input")
 
 
 def train_winner_classifier(spark: SparkSession, folder: str, min_wins: int = 1000,
                             n_trees: int | None = None) -> DataFrame:
     """Validation and test predictions of a classifier of exactly ``n_trees`` trees,
     fitted on the training split only."""
-    from bracketlab.ml import model as M
-    inputs = model_input_dataset(spark, folder, min_wins)
-    fitted = M.fit_fixed(inputs, n_trees=n_trees or M.MAX_TREES)
+    inputs = _model_input(spark, folder, min_wins)
+    try:
+        fitted = M.fit_fixed(inputs, n_trees=n_trees or M.MAX_TREES)
+    except M.NothingToFit:
+        return spark.createDataFrame([], "id bigint, split string, prob_p2 double, predicted string")
     return M.score(fitted.model, inputs.where("split IN ('val', 'test')")).select("id", "split", "prob_p2", "predicted")
 
 
-def score_new_sets(spark: SparkSession, folder: str, path: str, min_wins: int = 1000) -> DataFrame:
-    """Score a folder's sets with the model saved at ``path``, without fitting."""
-    from bracketlab.ml import model as M
-    return M.score_saved(spark, path, model_input_dataset(spark, folder, min_wins))
-
-
 def early_stopped_classifier(spark: SparkSession, folder: str, min_wins: int = 1000,
                              max_trees: int | None = None) -> DataFrame:
-    fitted = fitted_winner_model(spark, folder, min_wins, max_trees)
-    return spark.createDataFrame(
-        [(fitted.best_trees, fitted.trees_fitted, fitted.best_val_log_loss)],
-        "best_trees int, trees_fitted int, best_val_log_loss double")
+    """How many trees early stopping keeps, how many it fitted, and the best validation loss."""
+    rows = []
+    try:
+        fitted = M.early_stopped_fit(_model_input(spark, folder, min_wins), max_trees=max_trees or M.MAX_TREES)
+        rows.append((fitted.best_trees, fitted.trees_fitted, fitted.best_val_log_loss))
+    except M.NothingToFit:
+        pass  # no row: there is nothing to choose from
+    return spark.createDataFrame(rows, "best_trees int, trees_fitted int, best_val_log_loss double")
+
 
+def _score_all(spark: SparkSession, folder: str, min_wins: int, max_trees: int | None) -> DataFrame:
+    inputs = _model_input(spark, folder, min_wins)
+    try:
+        return M.score(M.early_stopped_fit(inputs, max_trees=max_trees or M.MAX_TREES).model, inputs)
+    except M.NothingToFit:  # rows to score, but none to learn from
+        return inputs.where(F.lit(False)).selectExpr("*", "0.0D AS prob_p1", "0.0D AS prob_p2", "'' AS predicted")
 
-def predict_winners(spark: SparkSession, folder: str, min_wins: int = 1000,
-                    max_trees: int | None = None) -> DataFrame:
-    from bracketlab.ml import model as M
-    fitted = fitted_winner_model(spark, folder, min_wins, max_trees)
-    return M.score(fitted.model, model_input_dataset(spark, folder, min_wins)).select("id", "predicted")
+
+def predict_winners(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None) -> DataFrame:
+    """The predicted winning seat of every row of the model input."""
+    return _score_all(spark, folder, min_wins, max_trees).select("id", "predicted")
 
 
 def winner_probabilities(spark: SparkSession, folder: str, min_wins: int = 1000,
                          max_trees: int | None = None) -> DataFrame:
-    from bracketlab.ml import model as M
-    fitted = fitted_winner_model(spark, folder, min_wins, max_trees)
-    return M.score(fitted.model, model_input_dataset(spark, folder, min_wins)).select(
-        "id", "prob_p1", "prob_p2")
+    """Both seats' chances for every row of the model input."""
+    return _score_all(spark, folder, min_wins, max_trees).select("id", "prob_p1", "prob_p2")
+
+
+def _saved_model(spark: SparkSession, folder: str, min_wins: int, max_trees: int | None) -> str | None:
+    """Path of a winner model fitted on a folder's tables, None if there is nothing to fit on."""
+    return jobs.save_winner_model(_cleaned_store(spark, folder, None), min_wins, max_trees or M.MAX_TREES)
 
 
 def score_with_saved_model(spark: SparkSession, folder: str, min_wins: int = 1000,
-                           max_trees: int | None = None, path: str | None = None) -> DataFrame:
-    """Save the fitted classifier, then score every model input row from the saved copy."""
-    from bracketlab.ml import model as M
-    from bracketlab.session import scratch_path
-    fitted = fitted_winner_model(spark, folder, min_wins, max_trees)
-    inputs = model_input_dataset(spark, folder, min_wins)
-    target = path or scratch_path(spark, "winner-model")
-    M.save_model(fitted, target, inputs.where("split = 'train'"))
-    return M.score_saved(spark, target, inputs)
+                           max_trees: int | None = None, model_path: str | None = None) -> DataFrame:
+    """Score every row of the model input with a saved copy of the classifier: that at
+    ``model_path``, or one that is fitted and saved first."""
+    path = model_path or _saved_model(spark, folder, min_wins, max_trees)
+    if path is None:
+        return spark.createDataFrame([], "id bigint, predicted string, prob_p2 double")
+    return M.score_saved(spark, path, model_input_dataset(spark, folder, min_wins))
+
+
+def score_new_sets(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None,
+                   model_path: str | None = None) -> DataFrame:
+    """Score the sets between players with profiles that the winner model has never seen.
+
+    The model at ``model_path`` is only loaded; without a path one is fitted and saved first.
+    """
+    path = model_path or _saved_model(spark, folder, min_wins, max_trees)
+    if path is None:
+        return spark.createDataFrame([], "id bigint, prob_p2 double, predicted string")
+    sets, profiles = clean_sets(spark, folder), player_profiles(spark, folder)
+    new = datasets.new_matchups(sets, profiles, min_wins, raw_sets=_sets(spark, folder))
+    return M.score_saved(spark, path, new).select("id", "prob_p2", "predicted")
 
 
 def tune_winner_model(spark: SparkSession, folder: str, min_wins: int = 1000, max_evals: int = 1,
                       max_trees: int | None = None) -> DataFrame:
-    from bracketlab.ml import model as M
-    trials = _tuning_trials(spark, folder, min_wins, max_evals, max_trees)
-    return M.trials_frame(spark, trials)
+    """Parameters and validation F1 of every trial of a parameter search."""
+    return M.trials_frame(spark, _trials(spark, folder, min_wins, max_evals, max_trees))
 
 
 def trial_results(spark: SparkSession, folder: str, min_wins: int = 1000, max_evals: int = 1,
-                  max_trees: int | None = None, database: str | None = None) -> DataFrame:
-    """Every trial's metrics on train, val and test, written to the ``trial_results``
-    table (replacing an earlier run) and read back."""
-    from bracketlab.ml import model as M
-    from bracketlab.plans import jobs
-    trials = _tuning_trials(spark, folder, min_wins, max_evals, max_trees)
-    store = jobs.table_store(spark, database)
-    store.replace(M.trial_metrics_frame(spark, trials), "trial_results", ["trial", "split", "metric"])
-    return store.read("trial_results")
+                  max_trees: int | None = None, database: str | None = None, run: str = "latest") -> DataFrame:
+    """Every trial's metrics on train, val and test, written to the table that all runs share
+    in place of an earlier run of the same name, and read back."""
+    trials = _trials(spark, folder, min_wins, max_evals, max_trees)
+    return jobs.add_trial_results(jobs.table_store(spark, database), run, M.trial_metrics_frame(spark, trials))
 
 
-def _tuning_trials(spark, folder, min_wins, max_evals, max_trees):
-    from bracketlab.ml import model as M
-    inputs = model_input_dataset(spark, folder, min_wins)
-    trials, _ = M.tune(inputs, max_evals,
-                       fit=lambda t: fitted_winner_model(spark, folder, min_wins, max_trees, trial=t))
-    return trials
+def _trials(spark: SparkSession, folder: str, min_wins: int, max_evals: int, max_trees: int | None) -> list:
+    try:
+        return M.tune(_model_input(spark, folder, min_wins), max_evals, max_trees or M.MAX_TREES)[0]
+    except M.NothingToFit:
+        return []
 
 
 # Jobs that write tables ----------------------------------------------------------
 # Without a database name each call writes into a fresh database of its own.
 
 def clean_raw_files(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
-    from bracketlab.plans import jobs
     return jobs.clean_raw_files(load_raw(spark, folder), jobs.table_store(spark, database))
 
 
 def _cleaned_store(spark, folder, database):
-    from bracketlab.plans import jobs
     store = jobs.table_store(spark, database)
     jobs.clean_raw_files(load_raw(spark, folder), store)
     return store
@@ -418,13 +445,11 @@ def _cleaned_store(spark, folder, database):
 
 def build_match_datasets(spark: SparkSession, folder: str, min_wins: int = 1000,
                          database: str | None = None) -> DataFrame:
-    from bracketlab.plans import jobs
     return jobs.build_match_datasets(_cleaned_store(spark, folder, database), min_wins)
 
 
 def build_country_datasets(spark: SparkSession, folder: str, min_wins: int = 1000,
                            database: str | None = None) -> DataFrame:
-    from bracketlab.plans import jobs
     store = _cleaned_store(spark, folder, database)
     jobs.build_match_datasets(store, min_wins)
     return jobs.build_country_datasets(store, min_wins)
@@ -432,28 +457,22 @@ def build_country_datasets(spark: SparkSession, folder: str, min_wins: int = 100
 
 def delete_rare_winners(spark: SparkSession, folder: str, min_wins: int = 20,
                         database: str | None = None) -> DataFrame:
-    from bracketlab.plans import jobs
     return jobs.delete_rare_winners(_cleaned_store(spark, folder, database), min_wins)
 
 
 def quarantine_bad_sets(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
-    from bracketlab.plans import jobs
     return jobs.quarantine_bad_sets(_cleaned_store(spark, folder, database))
 
 
 def winner_model(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None,
                  database: str | None = None) -> DataFrame:
-    from bracketlab.plans import jobs
-    from bracketlab.ml.model import MAX_TREES
-    bound = max_trees or MAX_TREES
+    bound = max_trees or M.MAX_TREES
     return jobs.winner_model(_cleaned_store(spark, folder, database), min_wins, bound)
 
 
 def full_refresh(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None,
                  database: str | None = None) -> DataFrame:
-    from bracketlab.plans import jobs
-    from bracketlab.ml.model import MAX_TREES
-    bound = max_trees or MAX_TREES
+    bound = max_trees or M.MAX_TREES
     return jobs.full_refresh(load_raw(spark, folder), jobs.table_store(spark, database), min_wins, bound)
 
 
@@ -463,7 +482,6 @@ def full_refresh(spark: SparkSession, folder: str, min_wins: int = 1000, max_tre
 
 def incremental_sets_ingest(spark: SparkSession, folder: str, database: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    from bracketlab.plans import jobs
     from bracketlab.streaming import ingest
     store = jobs.table_store(spark, database)
     ingest.ingest_sets(spark, folder, store, max_files_per_trigger, name_glob="set_rows*.parquet")
@@ -472,7 +490,6 @@ def incremental_sets_ingest(spark: SparkSession, folder: str, database: str | No
 
 def incremental_players_upsert(spark: SparkSession, folder: str, database: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    from bracketlab.plans import jobs
     from bracketlab.streaming import ingest
     store = jobs.table_store(spark, database)
     ingest.ingest_players(spark, folder, store, max_files_per_trigger=max_files_per_trigger,
@@ -481,7 +498,6 @@ def incremental_players_upsert(spark: SparkSession, folder: str, database: str |
 
 
 def streaming_win_counts(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
-    from bracketlab.plans import jobs
     from bracketlab.streaming import ingest
     store = jobs.table_store(spark, database)
     ingest.ingest_sets(spark, folder, store, name_glob="set_rows*.parquet")
@@ -489,7 +505,6 @@ def streaming_win_counts(spark: SparkSession, folder: str, database: str | None
 
 
 def daily_reported_sets(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
-    from bracketlab.plans import jobs
     from bracketlab.streaming import ingest
     store = jobs.table_store(spark, database)
     ingest.ingest_sets(spark, folder, store, name_glob="set_rows*.parquet")
@@ -499,19 +514,17 @@ def daily_reported_sets(spark: SparkSession, folder: str, database: str | None =
 # Explanation ------------------------------------------------------------------------
 
 def shapley_values(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None,
-                   examples: int = 100, background: int = 100) -> DataFrame:
-    """Exact Shapley values of the fitted classifier for a seeded sample of validation
-    rows against a seeded sample of training rows."""
-    from bracketlab.ml import explain
-    from bracketlab.ml import model as M
-    fitted = fitted_winner_model(spark, folder, min_wins, max_trees)
-    inputs = model_input_dataset(spark, folder, min_wins)
-    rows = explain.seeded_sample(inputs.where("split = 'val'"), examples)
-    back = explain.seeded_sample(inputs.where("split = 'train'"), background, seed=DEFAULT_SEED + 1)
-    return explain.shapley_values(lambda df: M.score(fitted.model, df), rows, back)
-
-
-def feature_importance(spark: SparkSession, folder: str, min_wins: int = 1000,
-                       max_trees: int | None = None) -> DataFrame:
-    from bracketlab.ml import explain
-    return explain.feature_importance(shapley_values(spark, folder, min_wins, max_trees))
+                   model_path: str | None = None) -> DataFrame:
+    """How much each feature moves every validation set's log-odds, against all training rows."""
+    path = model_path or _saved_model(spark, folder, min_wins, max_trees)
+    if path is None:
+        return spark.createDataFrame([], explain.SHAPLEY_SCHEMA)
+    inputs = _model_input(spark, folder, min_wins)
+    filled = inputs.select("id", "split", "p1_id", "p2_id").join(mode_imputed(inputs), "id")
+    return explain.shapley_values(M.load_model(spark, path)[0], filled.where("split = 'val'"), filled.where("split = 'train'"))
+
+
+def feature_importance(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None,
+                       model_path: str | None = None) -> DataFrame:
+    """The model's features by how strongly they move its predictions."""
+    return explain.feature_importance(shapley_values(spark, folder, min_wins, max_trees, model_path))

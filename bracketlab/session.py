@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here benefits from. AQE coalesces small shuffle partitions,
 # turns sort-merge joins into broadcast joins when the runtime side is small, and
@@ -57,3 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name below the checkpoint root for one run's scratch output."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once below ``spark.checkpoint.dir`` and read it back.
+
+    The returned frame has no lineage: what follows reads files, also after the loss of an
+    executor, and iterative jobs keep short plans.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

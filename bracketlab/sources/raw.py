@@ -57,6 +57,11 @@ CSV_RENAMES = {"#": "row_no"}
 OPTIONAL_COLUMNS = {"reported_at", "starts_at"}
 
 
+#: A quote within a quoted cell is doubled, a backslash is an ordinary character, and lines end
+#: with a line feed, so that a carriage return within a cell survives.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n"}
+
+
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Read one raw table with its explicit schema, selecting its columns by name.
 
@@ -66,8 +71,8 @@ def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet", m
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
-        text = (spark.read.option("header", True).option("escape", '"')
-                .option("multiLine", multi_line).option("inferSchema", False).csv(path))
+        text = (spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).option("inferSchema", False)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
         text = text.withColumnsRenamed({k: v for k, v in CSV_RENAMES.items() if k in text.columns})
         missing = OPTIONAL_COLUMNS - set(text.columns)
         df = text.select(*[(F.lit(None) if f.name in missing else F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name)
@@ -86,13 +91,14 @@ class RawTables:
     tournaments: DataFrame
 
 
-def load_raw(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawTables:
-    """Read ``player_rows``, ``set_rows`` and ``tournament_rows`` from one folder."""
+def load_raw(spark: SparkSession, folder: str, fmt: str = "parquet", multi_line: bool = False) -> RawTables:
+    """Read ``player_rows``, ``set_rows`` and ``tournament_rows`` from one folder; ``multi_line``
+    says that cells of CSV files may hold line breaks."""
     ext = "parquet" if fmt == "parquet" else "csv"
     return RawTables(
-        players=read_raw(spark, f"{folder}/player_rows.{ext}", "player_rows", fmt),
-        sets=read_raw(spark, f"{folder}/set_rows.{ext}", "set_rows", fmt),
-        tournaments=read_raw(spark, f"{folder}/tournament_rows.{ext}", "tournament_rows", fmt),
+        players=read_raw(spark, f"{folder}/player_rows.{ext}", "player_rows", fmt, multi_line),
+        sets=read_raw(spark, f"{folder}/set_rows.{ext}", "set_rows", fmt, multi_line),
+        tournaments=read_raw(spark, f"{folder}/tournament_rows.{ext}", "tournament_rows", fmt, multi_line),
     )
 
 
