@@ -33,22 +33,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Rows that share an id are told apart by their texts; of rows with one id and text, the
     first by the other columns stays. Rows without an id belong to no group and stay.
     """
-    known = docs.where("doc_id IS NOT NULL").withColumn(
-        "key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    # Rows travel whole in one column, so that no name among theirs can clash.
+    known = docs.where("doc_id IS NOT NULL").select(
+        "doc_id", "text", F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), F.struct("*").alias("row"))
     copies = near_duplicates.link_near_duplicates(known, "key").where("NOT kept").select("key").distinct()
-    place = F.row_number().over(Window.partitionBy("key").orderBy(*docs.columns))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("row"))
     first = known.join(copies, "key", "left_anti").withColumn("place", place).where("place = 1")
-    return first.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    return first.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that an earlier one holds."""
-    cut = repeated_spans.remove_repeated_spans(docs)
-    changed = F.col("cut.n_removed") > 0
-    return cut.withColumns({
-        "text": F.when(changed, F.col("cut.text")).otherwise(F.col("text")),
-        "n_chars": F.when(changed, F.length("cut.text").cast("bigint")).otherwise(F.col("n_chars")),
-    }).select(docs.columns)
+    whole = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    changed, text = F.col("cut.n_removed") > 0, F.col("cut.text")
+    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return repeated_spans.remove_repeated_spans(whole).select(
+        *[F.when(changed, new[c]).otherwise(F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c)
+          for c in docs.columns])
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
