@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 # A characters cell is well formed when it is braces around comma-separated
 # entries, each a double-quoted name, a colon and a whole number, with optional
 # white space around tokens. `\z` anchors at the true end of the text.
+# Possessive repeats (`*+`) never back up, so a cell may list any number of entries.
 CHARACTERS_WELL_FORMED = (
-    r'^\s*\{\s*(?:"[^"]*"\s*:\s*[0-9]+\s*(?:,\s*"[^"]*"\s*:\s*[0-9]+\s*)*)?\}\s*\z'
+    r'^\s*+\{\s*+(?:"[^"]*+"\s*+:\s*+[0-9]++\s*+(?:,\s*+"[^"]*+"\s*+:\s*+[0-9]++\s*+)*+)?+\}\s*+\z'
 )
 CHARACTER_ENTRY = r'"([^"]*)"\s*:\s*([0-9]+)'
 # Prefix the export puts before every character name.
@@ -138,3 +139,8 @@ def numeric_or_null(text: Column) -> Column:
     """Read id text as a finite double; letters, NaN, infinities and empty text give NULL."""
     value = _decimal(text)
     return F.when(F.isnan(value) | (F.abs(value) == float("inf")), F.lit(None)).otherwise(value)
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

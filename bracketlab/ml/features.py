@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bracketlab.functions.hashing import DEFAULT_SEED, hash_bucket, split_of_bucket
-from bracketlab.functions.parsing import numeric_or_null
+from bracketlab.functions.parsing import DECIMAL_NUMBER, numeric_or_null
 from bracketlab.operators.cleaning import CLEANED_TABLES_CTE
 from bracketlab.operators.datasets import matchup_dataset
 
@@ -60,8 +60,8 @@ class FeatureStats:
         """A SQL statement that reads, imputes and standardises the numeric ids."""
         parts = []
         for c in NUMERIC_FEATURES:
-            raw = (f"CASE WHEN isnan(try_cast({c} AS DOUBLE)) OR abs(try_cast({c} AS DOUBLE)) = "
-                   f"CAST('Infinity' AS DOUBLE) THEN NULL ELSE try_cast({c} AS DOUBLE) END")
+            number = f"CASE WHEN {c} RLIKE r'{DECIMAL_NUMBER}' THEN try_cast({c} AS DOUBLE) END"
+            raw = f"CASE WHEN abs({number}) < CAST('Infinity' AS DOUBLE) THEN {number} END"
             mean = f"CAST('{float(self.means[c])!r}' AS DOUBLE)"
             std = f"CAST('{float(self.stds[c])!r}' AS DOUBLE)"
             parts.append(f"(coalesce({raw}, {mean}) - {mean}) / {std} AS {c[:2]}_num")

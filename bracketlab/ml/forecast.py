@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bracketlab.functions.parsing import utc_day
 from bracketlab.ml.evaluation import classification_metrics
 
 REGULARISATION = 1e-4
@@ -37,7 +38,7 @@ def yearly_forecast(form: DataFrame) -> DataFrame:
     hold one label only. No rows, or rows of one year, give no rows.
     """
     features = form_features()
-    rows = form.select(F.year("starts_at").alias("split"), "win", (F.col("win") == "P2").cast("double").alias("label"),
+    rows = form.select(F.year(utc_day("starts_at")).alias("split"), "win", (F.col("win") == "P2").cast("double").alias("label"),
                        *[column.alias(name) for name, column in features.items()])
     rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     # One row a calendar year.

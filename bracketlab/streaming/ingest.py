@@ -130,11 +130,6 @@ def ingest_sets(spark: SparkSession, source: str, store: TableStore, max_files_p
                 stream_checkpoint(spark, store, SETS_STATE), available_now)
 
 
-def _utc_day(ts: str) -> F.Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def win_counts(store: TableStore) -> DataFrame:
     """Current wins per winner, counted from the keyed state, so they are right whatever
     calls have filled it."""
@@ -144,7 +139,7 @@ def win_counts(store: TableStore) -> DataFrame:
 
 def daily_first_reports(store: TableStore) -> DataFrame:
     """Sets first reported on each UTC day."""
-    return store.read(FIRST_SEEN_STATE).groupBy(_utc_day("first_reported_at").alias("day")).agg(
+    return store.read(FIRST_SEEN_STATE).groupBy(P.utc_day("first_reported_at").alias("day")).agg(
         F.count("*").alias("sets"))
 
 
