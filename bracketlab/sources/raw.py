@@ -3,7 +3,7 @@
 Every reader applies an explicit schema (no inference) and selects columns by name,
 so extra columns in the files are ignored and the scan reads only what is used.
 Parquet is the default format; CSV exports are read as text with
-RFC-4180 quoting (a doubled quote escapes a quote), then typed.
+RFC-4180 quoting (a doubled quote escapes a quote), then typed; empty cells are missing values.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet", m
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
         text = text.withColumnsRenamed({k: v for k, v in CSV_RENAMES.items() if k in text.columns})
         missing = OPTIONAL_COLUMNS - set(text.columns)
-        df = text.select(*[(F.lit(None) if f.name in missing else F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name)
+        df = text.select(*[(F.lit(None) if f.name in missing else F.nullif(F.col(f"`{f.name}`"), F.lit(""))).cast(f.dataType).alias(f.name)
                            for f in schema.fields])
     else:
         raise ValueError(f"unsupported raw format {fmt!r}")

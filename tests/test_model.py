@@ -3,12 +3,18 @@ probabilities, and an exact save/load round trip."""
 
 from __future__ import annotations
 
+import math
+import random
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
+from bracketlab.functions.hashing import hash_bucket, split_of_bucket
+from bracketlab.ml import boosting
 from bracketlab.ml import features as FE
 from bracketlab.ml import model as M
-from bracketlab.plans import runs
+from bracketlab.plans import jobs, runs
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +27,15 @@ def fitted(inputs):
     return M.early_stopped_fit(inputs, M.BoostParams(), max_trees=12, patience=5)
 
 
+def test_ids_are_read_as_decimal_numbers_only(spark):
+    # Made-up ids that a plain cast would read as 12 and 8.
+    rows = [(i, p, "1", "a", "a", "x", "P1", "train") for i, p in enumerate(("12d", "0x1p3", "4", "8", "1e999"))]
+    df = spark.createDataFrame(rows, "id long, p1_id string, p2_id string, c1 string, c2 string, "
+                                     "location_names string, win string, split string")
+    got = {r["id"]: r["p1_num"] for r in FE.feature_matrix(df).collect()}
+    assert got[0] == got[1] == got[4] == 0.0 and got[2] == -got[3] != 0
+
+
 def test_split_ignores_partitioning(spark, data_dir):
     sets = runs.clean_sets(spark, f"{data_dir}/sf0.01")
     a = FE.split_assignment(sets)
@@ -90,25 +105,85 @@ def test_tuning_marks_best_trial(spark, data_dir):
     assert table[0]["learning_rate"] == pytest.approx(0.11574710322470175)
 
 
-def test_refit_at_best_count_reproduces_prefix(spark):
-    # Made-up rows whose labels are coin flips: validation loss stops improving early,
-    # so early stopping must refit at a smaller tree count.
-    import random
-    from dataclasses import replace
-    from bracketlab.functions.hashing import hash_bucket, split_of_bucket
-    rng = random.Random(3)
+def made_up_inputs(spark, seed, n=600):
+    """Made-up sets whose winners are coin flips, so that the validation loss soon stops falling."""
+    rng = random.Random(seed)
     rows = [(i, str(rng.randint(1, 30)), str(rng.randint(1, 30)), rng.choice("abcde"), rng.choice("abcde"),
-             rng.choice(["W1", "L1", "GF"]), rng.choice(["P1", "P2"])) for i in range(600)]
+             rng.choice(["W1", "L1", "GF"]), rng.choice(["P1", "P2"])) for i in range(n)]
     df = spark.createDataFrame(rows, "id long, p1_id string, p2_id string, c1 string, c2 string, "
                                      "location_names string, win string")
-    noisy = df.withColumn("split", split_of_bucket(hash_bucket(F.col("id"))))
-    params = replace(M.BoostParams(), learning_rate=0.5, min_child_weight=1.0)
+    return df.withColumn("split", split_of_bucket(hash_bucket(F.col("id"))))
+
+
+def test_stops_once_the_loss_no_longer_falls(spark):
+    noisy = made_up_inputs(spark, 3)
+    params = M.BoostParams(learning_rate=0.5, min_child_weight=1.0)
     fitted = M.early_stopped_fit(noisy, params, max_trees=24, patience=3)
-    assert fitted.best_trees < 24 and fitted.trees_fitted == min(fitted.best_trees + 3, 24)
-    _, data = M.prepared_splits(noisy)
-    loss = M._trees_loss(fitted.model.stages[-1], data.where("split = 'val'"))
-    assert len(loss) == fitted.best_trees
-    assert loss[-1] == pytest.approx(fitted.best_val_log_loss, rel=1e-9)
+    assert fitted.best_trees < 21 and fitted.trees_fitted == fitted.best_trees + 3
+    assert fitted.model.stages[-1].getNumTrees == fitted.best_trees
+    metrics = {(r["split"], r["metric"]): r["value"] for r in M.split_metrics(fitted.model, noisy).collect()}
+    assert metrics["val", "log_loss"] == pytest.approx(fitted.best_val_log_loss, rel=1e-9)
+    M.fit_fixed(noisy, params, n_trees=fitted.trees_fitted + 2)  # more saved trees change nothing
+    again = M.early_stopped_fit(noisy, params, max_trees=24, patience=3)
+    assert (again.best_trees, again.trees_fitted) == (fitted.best_trees, fitted.trees_fitted)
+
+
+def test_a_stopped_fit_goes_on_from_its_saved_trees(spark, monkeypatch):
+    inputs = made_up_inputs(spark, uuid.uuid4().hex)  # new rows, so that no earlier run has saved their trees
+    params, learner, grown = M.BoostParams(max_depth=3), M.BoostParams.learner, []
+
+    def counted(self, turn, weight):
+        if len(grown) == 3:
+            grown.append("stopped")
+            raise KeyboardInterrupt
+        grown.append(turn)
+        return learner(self, turn, weight)
+    monkeypatch.setattr(M.BoostParams, "learner", counted)
+    monkeypatch.setattr(boosting, "SAVE_EVERY", 2)
+    with pytest.raises(KeyboardInterrupt):
+        M.fit_fixed(inputs, params, n_trees=5)
+    fitted = M.fit_fixed(inputs, params, n_trees=5)
+    assert grown == [0, 1, 2, "stopped", 2, 3, 4]
+    metrics = {(r["split"], r["metric"]): r["value"] for r in M.split_metrics(fitted.model, inputs).collect()}
+    assert metrics["val", "log_loss"] == pytest.approx(fitted.best_val_log_loss, rel=1e-9)
+
+
+def test_leaves_hold_gradients_over_hessians(spark):
+    # Made-up sets that differ in c1 only: seat 2 wins three of four with a, one of four with b.
+    rows = [(i, "1", "2", c, "x", "y", w, "train") for i, (c, w) in enumerate(
+        [("a", "P2")] * 3 + [("a", "P1")] + [("b", "P1")] * 3 + [("b", "P2")])]
+    inputs = spark.createDataFrame(rows, "id long, p1_id string, p2_id string, c1 string, c2 string, "
+                                         "location_names string, win string, split string")
+    params = M.BoostParams(learning_rate=1.0, max_depth=1, subsample=1.0, colsample=1.0, min_child_weight=0.0)
+    margin = 0.0
+    for trees in (1, 2):
+        chance = 1 / (1 + math.exp(-margin))
+        margin += (3 - 4 * chance) / (4 * chance * (1 - chance))
+        scored = {r.c1: r.prob_p2 for r in M.score(M.fit_fixed(inputs, params, trees).model, inputs).collect()}
+        assert scored == {"a": pytest.approx(1 / (1 + math.exp(-margin))), "b": pytest.approx(1 / (1 + math.exp(margin)))}
+
+
+def test_new_sets_are_scored_without_fitting(spark, data_dir, inputs, fitted, scratch, monkeypatch):
+    folder = f"{data_dir}/sf0.01"
+    M.save_model(fitted, f"{scratch}/model", inputs)
+    monkeypatch.setattr(M, "Fit", None)  # any fit would fail
+    got = {r.id: r for r in runs.score_new_sets(spark, folder, model_path=f"{scratch}/model").collect()}
+    profiles = runs.player_profiles(spark, folder).select("player_id")
+    both = runs.clean_sets(spark, folder)
+    for seat in ("p1_id", "p2_id"):
+        both = both.join(profiles.withColumnRenamed("player_id", seat), seat)
+    assert got.keys() == {r.id for r in both.join(inputs, "id", "left_anti").select("id").collect()}
+    assert all((r.prob_p2 > 0.5) == (r.predicted == "P2") and 0 <= r.prob_p2 <= 1 for r in got.values())
+    with pytest.raises(FileNotFoundError):
+        runs.score_new_sets(spark, folder, model_path=f"{scratch}/nothing")
+
+
+def test_trial_runs_stay_side_by_side(spark):
+    store = jobs.table_store(spark)
+    for run, f1 in (("one", 0.5), ("two", 0.6), ("one", 0.7)):
+        frame = M.trial_metrics_frame(spark, [{"trial": 1, "metrics": {("val", "f1"): f1}}])
+        assert [tuple(r) for r in jobs.add_trial_results(store, run, frame).collect()] == [(1, "val", "f1", f1)]
+    assert {(r.run, r.value) for r in store.read("trial_results").collect()} == {("one", 0.7), ("two", 0.6)}
 
 
 def test_a_late_second_dip_does_not_count():

@@ -97,3 +97,11 @@ def test_only_decimal_text_reads_as_a_number(spark):
     got = df.select("t", P.truncated_int(F.col("t")).alias("i"), P.numeric_or_null(F.col("t")).alias("d")).collect()
     assert [r.i for r in got] == [None, None, None, 2, 3, -1, 100, None, None]
     assert [r.d for r in got] == [None, None, None, 2.0, 3.0, -1.0, 100.0, None, None]
+
+
+def test_a_cell_may_list_very_many_characters(spark):
+    # A made-up cell, far longer than any player's list.
+    cell = "{" + ", ".join(f'"ultimate/c{i}": {i}' for i in range(100_000)) + "}"
+    df = spark.createDataFrame([(cell,), (cell[:-1],)], "x string")
+    got = df.select(F.size(P.character_entries(F.col("x"))).alias("n"), P.characters_state(F.col("x")).alias("s")).collect()
+    assert got[0].n == 100_000 and [r.s for r in got] == ["ok", "malformed"]
