@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bracketlab.ml import model as M
 from bracketlab.ml.features import model_input_dataset
-from bracketlab.operators import cleaning, datasets, quality
+from bracketlab.operators import accounts, cleaning, datasets, quality
 from bracketlab.operators.cleaning import CLEANED_TABLES_CTE
 from bracketlab.session import written
 from bracketlab.sources.raw import RawTables, load_raw
@@ -85,6 +85,16 @@ def quarantine_bad_sets(store: TableStore, table: str = "sets_quarantine") -> Da
     return store.read(table)
 
 
+def merge_duplicate_players(store: TableStore) -> DataFrame:
+    """Write ``player_persons``, the person behind every stored player id, and ``person_sets``, the
+    stored sets with persons in place of player ids. The cleaned tables stay as they are."""
+    sets = store.read("sets")
+    people = accounts.persons(store.read("players"), stored_profiles(store, with_tag=True), sets)
+    store.replace(people, "player_persons", ["player_id"])
+    store.replace(accounts.sets_of_persons(sets, store.read("player_persons")), "person_sets", ["id"])
+    return store.read("player_persons")
+
+
 def save_winner_model(store: TableStore, min_wins: int = 1000, max_trees: int = M.MAX_TREES,
                       model_path: str | None = None) -> str | None:
     """Fit the early-stopped classifier on the stored tables; save it, its metrics and parameters.

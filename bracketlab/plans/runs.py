@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketlab.functions.hashing import DEFAULT_SEED
+from bracketlab.functions.parsing import utc_day
 from bracketlab.ml import explain
 from bracketlab.ml import model as M
 from bracketlab.ml.features import mode_imputed_features as mode_imputed
-from bracketlab.operators import approx, cleaning, datasets, explore, history, quality, ratings, stats
+from bracketlab.operators import approx, champions, cleaning, datasets, explore, history, quality, ratings, stats
 from bracketlab.plans import jobs
 from bracketlab.session import written
 from bracketlab.sources.raw import load_raw, raw_table
@@ -329,6 +330,18 @@ def skill_adjusted_matchups(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.skill_adjusted_matchups(sets, player_profiles(spark, folder), ratings.player_ratings(sets))
 
 
+def rating_history(spark: SparkSession, folder: str, drift: float = 0.25) -> DataFrame:
+    """Every player's strength in each calendar year (UTC) of the tournaments they played."""
+    years = _tournaments(spark, folder).groupBy(F.col("key").alias("tournament_key")).agg(
+        F.min("starts_at").alias("at")).select("tournament_key", F.year(utc_day("at")).alias("year"))
+    return ratings.rating_history(clean_sets(spark, folder).join(years, "tournament_key"), drift)
+
+
+def tournament_champions(spark: SparkSession, folder: str, final_names=champions.FINAL_NAMES) -> DataFrame:
+    """Winner and runner-up of every tournament's deciding grand final."""
+    return champions.tournament_champions(_sets(spark, folder), _tournaments(spark, folder), _players(spark, folder), final_names)
+
+
 # Boosted-tree model ------------------------------------------------------------
 # A fit keeps its trees below ``spark.checkpoint.dir`` under a digest of its input and
 # parameters. Functions that need the same fit load it, and a stopped one goes on.
@@ -464,6 +477,11 @@ def quarantine_bad_sets(spark: SparkSession, folder: str, database: str | None =
     return jobs.quarantine_bad_sets(_cleaned_store(spark, folder, database))
 
 
+def merge_duplicate_players(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """The person behind every player id; also writes the sets under person ids."""
+    return jobs.merge_duplicate_players(_cleaned_store(spark, folder, database))
+
+
 def winner_model(spark: SparkSession, folder: str, min_wins: int = 1000, max_trees: int | None = None,
                  database: str | None = None) -> DataFrame:
     bound = max_trees or M.MAX_TREES

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bracketlab.ml import evaluation, features
-from bracketlab.operators import cleaning, datasets, explore, history, quality, stats
+from bracketlab.operators import accounts, champions, cleaning, datasets, explore, history, quality, stats
 from bracketlab.plans import runs
 from bracketlab.streaming import ingest
 import compare
@@ -47,6 +47,8 @@ SQL = {
     "character_popularity": stats.CHARACTER_POPULARITY_SQL,
     "secondary_characters": stats.SECONDARY_CHARACTERS_SQL,
     "prior_form_dataset": history.PRIOR_FORM_DATASET_SQL,
+    "tournament_champions": champions.TOURNAMENT_CHAMPIONS_SQL,
+    "merge_duplicate_players": accounts.MERGE_DUPLICATE_PLAYERS_SQL,
     "tournament_summary": stats.TOURNAMENT_SUMMARY_SQL,
     "home_country_win_rates": stats.HOME_COUNTRY_WIN_RATES_SQL,
     "data_quality_report": quality.DATA_QUALITY_REPORT_SQL,
