@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,17 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame | None:
+    """What people said about abuse in some of the documents; None if the folder has no such table."""
+    try:
+        labels = spark.read.parquet(f"{folder}/labels.parquet")
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return labels.select("doc_id", (F.col("toxic") == 1).alias("abusive"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its near-duplicate component."""
     return near_duplicates.link_near_duplicates(_documents(spark, folder))
@@ -84,7 +96,7 @@ def compression_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_classified_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being junk or abusive, and whether it is kept."""
-    return weak_labels.classify_documents(_documents(spark, folder))
+    return weak_labels.classify_documents(_documents(spark, folder), judged=judged_documents(spark, folder))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

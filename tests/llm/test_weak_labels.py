@@ -55,3 +55,24 @@ def test_empty_and_uniform_tables(documents, prose):
     assert classify_documents(documents([])).collect() == []
     same = documents([(1, "plain words here")] * 5)
     assert [r.kept for r in classify_documents(same).collect()] == [True] * 5
+
+
+def test_abuse_in_unlisted_words_is_learnt_from_judged_documents(spark, documents, prose):
+    # Made-up insults: inflected forms of one invented stem, which no list holds.
+    spell = str.maketrans("0123456789", "aeioubcdfg")
+    rows = []
+    for i in range(900):
+        words = prose(60 + i % 90).translate(spell).split()
+        if i % 9 == 0:
+            words[5::20] = [f"grolmu{ending}" for ending in ("st", "ch", "", "ter", "ne", "sk", "lo", "p")][:len(words[5::20])]
+        elif i % 9 == 1:
+            words[5] = "grolmuck"  # once in a long text is no abuse
+            words *= 4
+        rows.append((i, " ".join(words)))
+    judged = [(i, i % 9 == 0) for i in range(450)]
+    judged += [(0, False), (None, True), (7, None), (10**9, True)]
+    got = classify_documents(documents(rows), judged=spark.createDataFrame(judged, "doc_id bigint, abusive boolean"))
+    rejected = {r.doc_id for r in got.collect() if not r.kept}
+    new = range(450, 900)
+    assert len([i for i in new if i % 9 == 0 and i in rejected]) > 45
+    assert len([i for i in new if i % 9 and i in rejected]) < 5
