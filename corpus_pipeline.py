@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bracketlab.llm import compression_bands, near_duplicates, packing, repeated_spans, weak_labels
+from bracketlab.llm.runs import judged_documents
 from bracketlab.llm.storage import saved
 
 
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the weakly trained classifier takes for neither junk nor abuse."""
-    return docs.where(weak_labels.accepted(weak_labels.bad_chance(F.col("text"), weak_labels.fit(docs))))
+    models = weak_labels.fit(docs, judged=judged_documents(spark, folder))
+    return docs.where(weak_labels.accepted(weak_labels.bad_chance(F.col("text"), models)))
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
