@@ -2,13 +2,16 @@
 
 Every page has an outcome (junk or not). A host's junk rate is shrunk towards that of its
 registered domain, the domain's towards that of its public suffix, and the suffix's
-towards the overall rate. How strongly is estimated from the data: the less the rates of
+towards the overall rate. A member's own pages are left out of its parent's rate, so that no
+page counts twice. How strongly is estimated from the data: the less the rates of
 a level differ beyond chance, the more its prior counts. A host is blocked only if the
 lower bound of its posterior rate exceeds a limit, so hosts with few pages are safe.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +87,23 @@ def junk_page(url: Column, html: Column) -> Column:
     return spam_url(url) | F.coalesce(symbols | repeats, F.lit(False))
 
 
+def domain_and_suffix(host: Column, suffixes: tuple[str, ...] = ()) -> tuple[Column, Column]:
+    """A host's registered domain and its public suffix.
+
+    The suffix is the longest of ``suffixes`` that fits, else a country's second level like
+    ``co.uk``, else the last label. User names and ports don't count. A numeric address is a
+    domain of its own, with an empty suffix, and a host that is itself a suffix is its own domain.
+    """
+    name = F.regexp_replace(host, r"^.*@|:\d*$|\.+$", "")
+    known = "".join(f"{re.escape(suffix)}|" for suffix in suffixes)
+    ending = rf"(?:^|\.)({known}(?:{'|'.join(REGISTRY_LABELS)})\.[a-z][a-z]|[^.]*)$"
+    address = name.rlike(r"^\d+(?:\.\d+){3}$|^\[")
+    suffix = F.when(address, "").otherwise(F.regexp_extract(name, ending, 1))
+    before = F.substring(name, F.lit(1), F.length(name) - F.length(suffix) - 1)
+    label = F.substring_index(before, ".", -1)
+    return F.when(address | (before == ""), name).otherwise(F.concat_ws(".", label, suffix)), suffix
+
+
 def _prior_weight(groups: DataFrame) -> float:
     """Pages that a level's prior is worth, by the method of moments.
 
@@ -98,46 +118,47 @@ def _prior_weight(groups: DataFrame) -> float:
     return min(MOST_WEIGHT, max(LEAST_WEIGHT, row["chance"] / row["spread"] - 1))
 
 
-def host_rates(pages: DataFrame) -> DataFrame:
+def host_rates(pages: DataFrame, suffixes: tuple[str, ...] = ()) -> DataFrame:
     """Posterior junk rates: ``host``, ``n``, ``junk``, ``rate`` and its lower bound ``at_least``.
 
-    ``pages`` has a ``host`` and a boolean ``junk``. Only sums per host, domain and suffix
-    are joined; three numbers, the weights of the priors, pass through the driver.
+    ``pages`` has a ``host`` and a boolean ``junk``. Every host gets a chain of rates: that of all
+    pages outside its suffix, shrinking that of its suffix's pages outside its domain, shrinking
+    that of its domain's other hosts, shrinking its own. Only sums per host, domain and suffix
+    are joined; the total and three weights of priors pass through the driver.
     """
-    registry = "|".join(REGISTRY_LABELS)
-    suffix = rf"((?:{registry})\.[a-z][a-z]|[^.]*)$"
-    hosts = saved(
-        pages.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("junk").cast("bigint")).alias("junk"))
-        .withColumn("suffix", F.regexp_extract("host", suffix, 1))
-        .withColumn("domain", F.regexp_extract("host", rf"([^.]*\.)?{suffix}", 0)), "hosts")
-    total = hosts.agg(F.sum("n"), F.sum("junk")).first()
-    parents = None
-    for level, parent in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
-        keys = ["host", "domain"] if level == "host" else [level, parent] if parent else [level]
-        groups = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("junk").alias("junk"))
-        if parent:
-            groups = groups.join(parents, parent)
-        else:
-            groups = groups.withColumn("prior", F.lit((total[1] or 0) / (total[0] or 1)))
-        weight = _prior_weight(groups)
-        rate = (F.col("junk") + F.col("prior") * weight) / (F.col("n") + weight)
-        groups = groups.withColumn("rate", rate)
-        parents = groups.select(level, F.col("rate").alias("prior"))
+    domain, suffix = domain_and_suffix(F.col("host"), suffixes)
+    hosts = saved(pages.groupBy("host").agg(F.count("*").alias("n0"), F.sum(F.col("junk").cast("bigint")).alias("junk0"))
+                  .select("*", domain.alias("domain"), suffix.alias("suffix")), "hosts")
+    for level, keys in ((1, ["suffix", "domain"]), (2, ["suffix"])):
+        sums = hosts.groupBy(*keys).agg(F.sum("n0").alias(f"n{level}"), F.sum("junk0").alias(f"junk{level}"))
+        hosts = hosts.join(sums, keys)
+    total = hosts.agg(F.sum("n0").alias("n"), F.sum("junk0").alias("junk")).first()
+    n, junk = ([F.col(f"{name}{level}") for level in range(3)] + [F.lit(total[name] or 0)] for name in ("n", "junk"))
+    overall = (total["junk"] or 0) / (total["n"] or 1)
+    # Where nothing lies outside a suffix, one page's worth of the overall rate stands in.
+    rate = (junk[3] - junk[2] + overall) / (n[3] - n[2] + 1)
+    for level, keys in ((2, ["suffix"]), (1, ["suffix", "domain"]), (0, ["host"])):
+        members = hosts.select(*keys, n[level].alias("n"), junk[level].alias("junk"), rate.alias("prior"))
+        weight = _prior_weight(members if level == 0 else members.dropDuplicates(keys))
+        inner_n, inner_junk = (n[level - 1], junk[level - 1]) if level else (F.lit(0), F.lit(0))
+        rate = (junk[level] - inner_junk + rate * weight) / (n[level] - inner_n + weight)
     deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + weight + 1))
-    return groups.select("host", "n", "junk", "rate",
-                         F.greatest(F.lit(0.0), F.col("rate") - DEVIATIONS * deviation).alias("at_least"))
+    return hosts.select("host", n[0].alias("n"), junk[0].alias("junk"), rate.alias("rate")).withColumn(
+        "at_least", F.greatest(F.lit(0.0), F.col("rate") - DEVIATIONS * deviation))
 
 
 def judge_pages(pages: DataFrame, rules: list[tuple[str, str]], junk: Column | None = None,
-                id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+                id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+                suffixes: tuple[str, ...] = ()) -> DataFrame:
     """One row per page: id, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
-    ``junk`` is the labelled outcome of each page, by default read off its url and markup. A url
+    ``junk`` is the labelled outcome of each page, by default read off its url and markup.
+    ``suffixes`` are public suffixes of several labels, beyond those of country registries. A url
     that is null or has no ``://`` has an empty host and path and shares the reputation
-    of the empty host. Null ids and repeated rows are judged each; other columns are ignored.
+    of the empty host. An empty table gives an empty result. Null ids and repeated rows are judged each; other columns are ignored.
     """
     outcome = junk_page(F.col(url_col), F.col(html_col)) if junk is None else F.coalesce(junk, F.lit(False))
-    rates = host_rates(pages.select(url_host(F.col(url_col)).alias("host"), outcome.alias("junk")))
+    rates = host_rates(pages.select(url_host(F.col(url_col)).alias("host"), outcome.alias("junk")), suffixes)
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     parts = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     blocked = rates.where(F.col("at_least") > MOST_JUNK).select("host", F.lit("block").alias("reputation"))

@@ -44,6 +44,46 @@ def test_reputation_shrinks_small_hosts_to_their_domain(spark):
     assert rates["new.spam.org"] > rates["lone.info"] > rates["h1.good.org"]
 
 
+def test_registered_domains(spark):
+    hosts = {"www.shop.example.co.uk": ("example.co.uk", "co.uk"), "a.b.org": ("b.org", "org"), "b.org:8080": ("b.org", "org"),
+             "10.2.3.4:8080": ("10.2.3.4", ""), "[::1]:80": ("[::1]", ""), "me.pages.dev": ("me.pages.dev", "pages.dev"),
+             "x.me.pages.dev": ("me.pages.dev", "pages.dev"), "org": ("org", "org"), "": ("", ""), "localhost": ("localhost",) * 2,
+             "user@b.org.": ("b.org", "org"), "co.uk": ("co.uk", "co.uk")}
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string")
+    got = rows.select("host", *host_reputation.domain_and_suffix(F.col("host"), ("pages.dev",))).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == hosts
+
+
+def test_rates_count_every_page_once(spark):
+    counts = {("a.one.org", "one.org", "org"): (40, 30), ("b.one.org", "one.org", "org"): (10, 1),
+              ("two.org", "two.org", "org"): (200, 4), ("x.far.net", "far.net", "net"): (10, 10),
+              **{(f"h{i}.com", f"h{i}.com", "com"): (100, i % 4) for i in range(37)}}
+    pages = spark.createDataFrame([(h[0], k < bad) for h, (n, bad) in counts.items() for k in range(n)],
+                                  "host string, junk boolean")
+
+    def total(level, member):
+        return [sum(c[k] for h, c in counts.items() if level == 3 or h[level:] == member[level:]) for k in (0, 1)]
+
+    everything = total(3, None)
+    prior = {}
+    for h in counts:
+        (n, junk), all_junk = total(2, h), everything[1]
+        prior[h] = (all_junk - junk + all_junk / everything[0]) / (everything[0] - n + 1)
+    for level in (2, 1, 0):
+        spread = chance = 0.0
+        for h in {h[level:]: h for h in counts}.values():
+            (n, junk), p = total(level, h), prior[h]
+            spread += n * (junk / n - p) ** 2 - p * (1 - p)
+            chance += p * (1 - p) * (n - 1)
+        weight = min(1000.0, max(10.0, chance / spread - 1)) if spread > 0 else 1000.0
+        for h in counts:
+            (n, junk), (m, bad) = total(level, h), total(level - 1, h) if level else (0, 0)
+            prior[h] = (junk - bad + prior[h] * weight) / (n - m + weight)
+    got = {r.host: r for r in host_reputation.host_rates(pages).collect()}
+    assert {h: round(r.rate, 9) for h, r in got.items()} == {h[0]: round(p, 9) for h, p in prior.items()}
+    assert got["x.far.net"].rate < 0.55  # ten pages, alone on their domain and suffix, prove little
+
+
 def test_hosts_full_of_junk_are_blocked_without_labels(spark):
     # Made-up pages: the hosts and their texts are invented for the test.
     plain, symbols = "<p>" + "some words of a plain page " * 9, "<p>" + "win $$$ now !!! " * 9
