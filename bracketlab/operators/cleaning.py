@@ -129,6 +129,16 @@ def clean_sets(raw_sets: DataFrame) -> DataFrame:
     return parse_set_columns(latest_set_rows(raw_sets))
 
 
+def clean_sets_among(raw_sets: DataFrame, few: DataFrame) -> DataFrame:
+    """Clean sets whose ``id`` is in ``few``, the ids of a preview or sample.
+
+    Spark knows the size of a limited frame and sends a small one to the scan's tasks, so
+    other sets are neither shuffled nor parsed.
+    """
+    chosen = few.select(F.col("id").alias("chosen"))
+    return clean_sets(raw_sets.join(chosen, F.col("row_no").eqNullSafe(F.col("chosen")), "left_semi"))
+
+
 def clean_sets_won_by(raw_sets: DataFrame, player_id: str) -> DataFrame:
     """Clean sets whose latest version was won by one player.
 

@@ -166,12 +166,18 @@ def players_with_few_wins(spark: SparkSession, folder: str, below: int = 20) ->
     return explore.players_with_few_wins(clean_players(spark, folder), clean_sets(spark, folder), below)
 
 
+def _set_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return _sets(spark, folder).select(F.col("row_no").alias("id")).distinct()
+
+
 def preview_sets(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    return explore.preview_sets(clean_sets(spark, folder), n)
+    few = explore.preview_sets(_set_ids(spark, folder), n)
+    return explore.preview_sets(cleaning.clean_sets_among(_sets(spark, folder), few), n)
 
 
 def sample_sets(spark: SparkSession, folder: str, n: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:
-    return explore.sample_sets(clean_sets(spark, folder), n, seed)
+    few = explore.sample_sets(_set_ids(spark, folder), n, seed)
+    return explore.sample_sets(cleaning.clean_sets_among(_sets(spark, folder), few), n, seed)
 
 
 # Statistics -------------------------------------------------------------------
