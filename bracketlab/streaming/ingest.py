@@ -92,14 +92,15 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 
 def file_stream(spark: SparkSession, source: str, schema, name_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in the folder ``source`` (optionally only names matching
-    ``name_glob``), read with an explicit schema."""
+    """Parquet files arriving in the folder ``source``, read with an explicit schema.
+
+    With ``name_glob``, only what matches it there is read: files, and the files in matching
+    folders, since a table is one file or a folder of part files.
+    """
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(f"{source}/{name_glob}" if name_glob else source)
 
 
 SETS_STATE = "sets_latest"

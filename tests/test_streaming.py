@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from bracketlab.operators import cleaning, datasets
+from bracketlab.plans import runs
 from bracketlab.sources.raw import raw_table
 from bracketlab.sources.tables import TableStore
 from bracketlab.streaming import ingest
@@ -69,3 +70,11 @@ def test_players_upsert(spark, data_dir, scratch):
     ingest.ingest_players(spark, f"{scratch}/players/p*", store, max_files_per_trigger=1)
     got = store.read("players_latest").select(*ingest.PLAYER_COLUMNS).collect()
     compare.assert_same_rows(got, [tuple(r) for r in cleaning.clean_players(raw).collect()])
+
+
+def test_daily_reports_of_a_table_in_part_files(spark, data_dir, scratch):
+    raw = raw_table(spark, f"{data_dir}/odd", "set_rows")
+    raw.repartition(3).write.parquet(f"{scratch}/set_rows.parquet")
+    got = runs.daily_reported_sets(spark, scratch).collect()
+    want = runs.daily_reported_sets(spark, f"{data_dir}/odd").collect()
+    assert len(want) > 1 and sorted(got) == sorted(want)
