@@ -78,3 +78,9 @@ def test_daily_reports_of_a_table_in_part_files(spark, data_dir, scratch):
     got = runs.daily_reported_sets(spark, scratch).collect()
     want = runs.daily_reported_sets(spark, f"{data_dir}/odd").collect()
     assert len(want) > 1 and sorted(got) == sorted(want)
+
+
+def test_players_table_in_part_files(spark, data_dir, scratch):
+    raw_table(spark, f"{data_dir}/odd", "player_rows").repartition(3).write.parquet(f"{scratch}/player_rows.parquet")
+    got = runs.incremental_players_upsert(spark, scratch).collect()
+    compare.assert_same_rows(got, [tuple(r) for r in runs.clean_players(spark, scratch).collect()])
