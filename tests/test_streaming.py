@@ -84,3 +84,9 @@ def test_players_table_in_part_files(spark, data_dir, scratch):
     raw_table(spark, f"{data_dir}/odd", "player_rows").repartition(3).write.parquet(f"{scratch}/player_rows.parquet")
     got = runs.incremental_players_upsert(spark, scratch).collect()
     compare.assert_same_rows(got, [tuple(r) for r in runs.clean_players(spark, scratch).collect()])
+
+
+def test_sets_table_in_part_files(spark, data_dir, scratch):
+    raw_table(spark, f"{data_dir}/odd", "set_rows").repartition(3).write.parquet(f"{scratch}/set_rows.parquet")
+    got = runs.incremental_sets_ingest(spark, scratch, max_files_per_trigger=2).collect()
+    compare.assert_same_rows(got, [tuple(r) for r in runs.clean_sets(spark, scratch).collect()])
