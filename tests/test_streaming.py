@@ -90,3 +90,10 @@ def test_sets_table_in_part_files(spark, data_dir, scratch):
     raw_table(spark, f"{data_dir}/odd", "set_rows").repartition(3).write.parquet(f"{scratch}/set_rows.parquet")
     got = runs.incremental_sets_ingest(spark, scratch, max_files_per_trigger=2).collect()
     compare.assert_same_rows(got, [tuple(r) for r in runs.clean_sets(spark, scratch).collect()])
+
+
+def test_win_counts_of_a_table_in_part_files(spark, data_dir, scratch):
+    raw_table(spark, f"{data_dir}/odd", "set_rows").repartition(3).write.parquet(f"{scratch}/set_rows.parquet")
+    got = runs.streaming_win_counts(spark, scratch).collect()
+    want = runs.count_wins(spark, scratch).where("winner_id IS NOT NULL").collect()
+    assert want and sorted(map(tuple, got)) == sorted(map(tuple, want))
