@@ -3,52 +3,62 @@
 A result counts from the moment it was reported until a corrected version replaces it.
 Each version therefore adds to a player's totals when it is reported and takes the same
 amount away when the next version comes. A total at some time is the sum of all earlier
-changes, taken day by day and then within the day, so that the history of a very busy
-player is spread over many tasks.
+changes. Every set asks for its totals in the same pass over a player's changes that sums
+them, taken year by year, so that the history of a very busy player is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bracketlab.operators.cleaning import CLEANED_TABLES_CTE
+from bracketlab.session import written
 
 
-def result_versions(raw_sets: DataFrame) -> DataFrame:
-    """Every reported version of every set, with ``until``, the time of the next version
-    (NULL for the latest). Repeated rows count once."""
-    columns = ["row_no", "tournament_key", "p1_id", "p2_id", "winner_id", "reported_at"]
-    turn = Window.partitionBy("row_no").orderBy("reported_at")
-    return (raw_sets.select(columns).dropDuplicates(["row_no", "reported_at"])
-            .withColumn("until", F.lead("reported_at").over(turn)))
+def set_histories(raw_sets: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
+    """One row per set: ``id``, the start ``at`` of its latest version's tournament (NULL if
+    unknown) and all reported ``versions`` in order, each ``until`` the next (NULL for the
+    latest). Repeated rows count once."""
+    report = F.struct("reported_at", "p1_id", "p2_id", "winner_id")
+    sets = raw_sets.repartition("row_no").groupBy(F.col("row_no").alias("id")).agg(
+        F.max_by("tournament_key", "reported_at").alias("tournament_key"), F.sort_array(F.collect_list(report)).alias("all"))
+    sets = sets.withColumn("all", F.filter("all", lambda v, i: (i == 0) | (v["reported_at"] != F.get("all", i - 1)["reported_at"])))
+    starts = raw_tournaments.groupBy(F.col("key").alias("tournament_key")).agg(F.min("starts_at").alias("at"))
+    return sets.join(starts, "tournament_key", "left").select(
+        "id", "at", F.transform("all", lambda v, i: v.withField("until", F.get("all", i + 1)["reported_at"])).alias("versions"))
 
 
-def _changes(versions: DataFrame, *measures: str) -> DataFrame:
+def _changes(rows: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
     """Each version's measures at its report, and their negatives at the next one."""
-    others = [c for c in versions.columns if c not in ("reported_at", "until", *measures)]
-    begins = versions.select(*others, F.col("reported_at").alias("at"), *measures)
-    ends = versions.where("until IS NOT NULL").select(
-        *others, F.col("until").alias("at"), *[(-F.col(m)).alias(m) for m in measures])
-    return begins.union(ends)
-
-
-def totals_before(changes: DataFrame, asked: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Sums of all changes of a key strictly before a time, for every (key, ``at``) in ``asked``."""
-    questions = asked.select(*keys, "at", *[F.lit(0).alias(m) for m in measures], F.lit(True).alias("asked"))
-    moments = (changes.select(*keys, "at", *measures, F.lit(False).alias("asked")).union(questions)
-               .groupBy(*keys, "at").agg(*[F.sum(m).alias(m) for m in measures], F.max("asked").alias("asked"))
-               .withColumn("day", F.to_date("at")))
-    earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    same_day = Window.partitionBy(*keys, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    days = (moments.groupBy(*keys, "day").agg(*[F.sum(m).alias(m) for m in measures])
-            .select(*keys, "day", *[F.coalesce(F.sum(m).over(earlier_days), F.lit(0)).alias(f"{m}_days")
-                                    for m in measures]))
-    running = moments.select(*keys, "day", "at", "asked", *[
-        F.coalesce(F.sum(m).over(same_day), F.lit(0)).alias(m) for m in measures])
-    return running.where("asked").join(days, [*keys, "day"]).select(
-        *keys, "at", *[(F.col(m) + F.col(f"{m}_days")).alias(m) for m in measures])
+    moment = F.explode(F.array(F.struct(F.col("reported_at").alias("at"), F.lit(1).alias("sign")),
+                               F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign")))).alias("moment")
+    return rows.select(*keys, *[m.cast("int").alias(name) for name, m in measures.items()], moment).where(
+        "moment.at IS NOT NULL").select(*keys, "moment.at", *[(F.col(m) * F.col("moment.sign")).alias(m) for m in measures])
+
+
+def totals_before(moments: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Sums of all changes of a key strictly before a question's time, less the question's own part.
+
+    ``moments`` holds changes, whose ``id`` is NULL, and questions. The questions are returned.
+    """
+    change = F.col("id").isNull()
+    # At the same time, questions come first.
+    so_far = Window.partitionBy(*keys).orderBy("at", change).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return moments.withColumns({
+        m: F.coalesce(F.sum(F.when(change, F.col(m))).over(so_far), F.lit(0)) - F.when(change, 0).otherwise(F.col(m))
+        for m in measures}).where("id IS NOT NULL")
+
+
+def _yearly_totals_before(moments: DataFrame, key: str, measures: list[str]) -> DataFrame:
+    """:func:`totals_before` for keys that may hold a large share of all rows."""
+    moments = moments.withColumn("year", F.year("at"))
+    earlier = Window.partitionBy(key).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    years = moments.groupBy(key, "year").agg(*[F.sum(F.when(F.col("id").isNull(), F.col(m))).alias(m) for m in measures])
+    years = years.select(key, "year", *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(f"{m}_years") for m in measures])
+    return totals_before(moments, [key, "year"], measures).join(years, [key, "year"]).withColumns(
+        {m: F.col(m) + F.col(f"{m}_years") for m in measures})
 
 
 def prior_form_dataset(raw_sets: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
@@ -58,57 +68,48 @@ def prior_form_dataset(raw_sets: DataFrame, raw_tournaments: DataFrame) -> DataF
     ``win`` is the seat that won. The set itself never counts, even if an early version of
     it was reported before the start. Players without history have zeros.
     """
-    versions = result_versions(raw_sets)
-    starts = raw_tournaments.groupBy(F.col("key").alias("tournament_key")).agg(F.min("starts_at").alias("at"))
-    sets = (versions.where("until IS NULL AND p1_id != p2_id AND winner_id IN (p1_id, p2_id)")
-            .join(starts, "tournament_key").select(F.col("row_no").alias("id"), "at", "p1_id", "p2_id", "winner_id"))
-
-    seats = versions.select(F.explode(F.array_distinct(F.array("p1_id", "p2_id"))).alias("player"),
-                            "winner_id", "reported_at", "until")
-    won = F.coalesce(F.col("winner_id") == F.col("player"), F.lit(False)).cast("int")
-    records = totals_before(
-        _changes(seats.select("player", "reported_at", "until", F.lit(1).alias("sets"), won.alias("wins")),
-                 "sets", "wins"),
-        sets.select(F.explode(F.array("p1_id", "p2_id")).alias("player"), "at"), ["player"], ["sets", "wins"])
-
-    low, high = F.least("p1_id", "p2_id"), F.greatest("p1_id", "p2_id")
-    def won_by(player):
-        return F.coalesce(F.col("winner_id") == player, F.lit(False)).cast("int")
-    meetings = totals_before(
-        _changes(versions.where("p1_id != p2_id").select(
-            low.alias("low"), high.alias("high"), "reported_at", "until", F.lit(1).alias("met"),
-            won_by(low).alias("low_wins"), won_by(high).alias("high_wins")), "met", "low_wins", "high_wins"),
-        sets.select(low.alias("low"), high.alias("high"), "at"), ["low", "high"], ["met", "low_wins", "high_wins"])
-
-    own = versions.select(F.col("row_no").alias("id"), F.struct("p1_id", "p2_id", "winner_id").alias("own"),
-                          "reported_at", "until")
-    own = (sets.select("id", "at").join(own, "id")
-           .where("reported_at < at AND (until IS NULL OR until >= at)").select("id", "own"))
-
-    def own_set(*players: str):
-        return F.coalesce(F.array_contains(F.array("own.p1_id", "own.p2_id"), F.col(players[0]))
-                          & F.array_contains(F.array("own.p1_id", "own.p2_id"), F.col(players[-1])), F.lit(False))
-
-    def own_win(*players: str):
-        return own_set(*players) & F.coalesce(F.col("own.winner_id") == F.col(players[0]), F.lit(False))
-
-    def without(total, own_part):
-        return (total - own_part.cast("int")).cast("bigint")
-
-    first = records.select(F.col("player").alias("p1_id"), "at", F.col("sets").alias("s1"), F.col("wins").alias("w1"))
-    second = records.select(F.col("player").alias("p2_id"), "at", F.col("sets").alias("s2"), F.col("wins").alias("w2"))
-    p1_met_wins = F.when(F.col("p1_id") == F.col("low"), F.col("low_wins")).otherwise(F.col("high_wins"))
-    return (sets.withColumns({"low": low, "high": high})
-            .join(first, ["p1_id", "at"]).join(second, ["p2_id", "at"]).join(meetings, ["low", "high", "at"])
-            .join(own, "id", "left")
-            .select("id", F.col("at").alias("starts_at"),
-                    without(F.col("s1"), own_set("p1_id")).alias("p1_sets"),
-                    without(F.col("w1"), own_win("p1_id")).alias("p1_wins"),
-                    without(F.col("s2"), own_set("p2_id")).alias("p2_sets"),
-                    without(F.col("w2"), own_win("p2_id")).alias("p2_wins"),
-                    without(F.col("met"), own_set("p1_id", "p2_id")).alias("met"),
-                    without(p1_met_wins, own_win("p1_id", "p2_id")).alias("p1_met_wins"),
-                    F.when(F.col("winner_id") == F.col("p1_id"), "P1").otherwise("P2").alias("win")))
+    histories = written(set_histories(raw_sets, raw_tournaments), "set-histories")
+    versions = histories.select(F.inline("versions"))
+    known = F.filter("versions", lambda v: v["reported_at"] < F.col("at"))
+    sets = (histories.where("at IS NOT NULL")
+            .select("id", "at", F.element_at("versions", -1).alias("last"), F.try_element_at(known, F.lit(-1)).alias("own"))
+            .select("id", "at", "last.p1_id", "last.p2_id", "last.winner_id", "own")
+            .where("p1_id != p2_id AND winner_id IN (p1_id, p2_id)"))
+
+    def yes(condition: Column) -> Column:
+        return F.coalesce(condition, F.lit(False)).cast("int")
+
+    def seated(player: Column) -> Column:
+        return (F.col("own.p1_id") == player) | (F.col("own.p2_id") == player)
+
+    player, low, high = F.col("player"), F.col("low"), F.col("high")
+    seats = versions.select(F.explode(F.array_distinct(F.array("p1_id", "p2_id"))).alias("player"), "winner_id", "reported_at", "until")
+    changes = _changes(seats, ["player"], {"sets": F.lit(1), "wins": yes(F.col("winner_id") == player)})
+    asked = sets.select("id", "at", "own", F.posexplode(F.array("p1_id", "p2_id")).alias("seat", "player")).select(
+        "player", "at", yes(seated(player)).alias("sets"), yes(seated(player) & (F.col("own.winner_id") == player)).alias("wins"),
+        "id", "seat")
+    records = _yearly_totals_before(asked.unionByName(changes, allowMissingColumns=True), "player", ["sets", "wins"])
+
+    pair = {"low": F.least("p1_id", "p2_id"), "high": F.greatest("p1_id", "p2_id")}
+    changes = _changes(versions.where("p1_id != p2_id").withColumns(pair), ["low", "high"], {
+        "met": F.lit(1), "low_wins": yes(F.col("winner_id") == low), "high_wins": yes(F.col("winner_id") == high)})
+    both = seated(low) & seated(high)
+    asked = sets.withColumns(pair).select(
+        "low", "high", "at", yes(both).alias("met"), yes(both & (F.col("own.winner_id") == low)).alias("low_wins"),
+        yes(both & (F.col("own.winner_id") == high)).alias("high_wins"), "id",
+        (F.col("p1_id") == low).alias("p1_low"), (F.col("winner_id") == F.col("p1_id")).alias("p1_won"))
+    meetings = totals_before(asked.unionByName(changes, allowMissingColumns=True), ["low", "high"], ["met", "low_wins", "high_wins"])
+
+    # Three short rows a set: one for each seat and one for the meetings.
+    found = records.select("id", "seat", "sets", "wins").unionByName(meetings.select(
+        "id", F.lit(2).alias("seat"), F.col("met").alias("sets"),
+        F.when(F.col("p1_low"), F.col("low_wins")).otherwise(F.col("high_wins")).alias("wins"),
+        "at", "p1_won"), allowMissingColumns=True)
+    columns = [F.max(F.when(F.col("seat") == seat, F.col(m))).alias(name) for name, seat, m in (
+        ("p1_sets", 0, "sets"), ("p1_wins", 0, "wins"), ("p2_sets", 1, "sets"), ("p2_wins", 1, "wins"),
+        ("met", 2, "sets"), ("p1_met_wins", 2, "wins"))]
+    return found.repartition("id").groupBy("id").agg(
+        F.max("at").alias("starts_at"), *columns, F.when(F.max("p1_won"), "P1").otherwise("P2").alias("win"))
 
 
 # Reference SQL (DuckDB dialect); see ``cleaning.CLEANED_TABLES_CTE``.

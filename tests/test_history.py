@@ -70,3 +70,15 @@ def test_one_label_so_far_gives_no_metrics(spark):
     first, second = sorted(yearly_forecast(form).collect())
     assert tuple(first) == (2021, 1, 1, None, None)
     assert second.train_sets == 2 and second.log_loss is not None and second.roc_auc is None
+
+
+def test_each_result_is_shuffled_a_few_times_only(spark):
+    """Once by set, player and pair of players, and once to bring a set's totals together."""
+    cups = [("early", None, None, None, None, T0), ("late", None, None, None, None, T0 + 400 * DAY)]
+    sets = [_set(i, "late" if i % 2 else "early", "a", f"p{i}", "a", T0 + i * DAY) for i in range(1, 40)]
+    _, sets, tournaments = raw_frames(spark, sets=sets, tournaments=cups)
+    form = prior_form_dataset(sets, tournaments)
+    plan = form._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 7
+    # Totals go on over the turn of a year.
+    assert {r.id: r.p1_sets for r in form.collect()}[39] == 38
