@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from bracketlab.sources.raw import raw_table
 from bracketlab.sources.tables import TableStore
 from bracketlab.streaming import ingest
 import compare
+from rows import T0, raw_frames
 
 
 def _split_files(spark, df, folder, parts):
@@ -45,7 +48,6 @@ def test_sets_ingest_with_restart(spark, data_dir, scratch):
 
 
 def test_older_version_never_replaces(spark, scratch):
-    import datetime as dt
     from bracketlab.sources.raw import SET_ROWS_SCHEMA
     new = (1, "t", "a", "b", "2", "0", '["F"]', 3.0, "a", dt.datetime(2024, 1, 2))
     old = (1, "t", "a", "b", "0", "2", '["F"]', 3.0, "b", dt.datetime(2024, 1, 1))
@@ -72,28 +74,36 @@ def test_players_upsert(spark, data_dir, scratch):
     compare.assert_same_rows(got, [tuple(r) for r in cleaning.clean_players(raw).collect()])
 
 
-def test_daily_reports_of_a_table_in_part_files(spark, data_dir, scratch):
-    raw = raw_table(spark, f"{data_dir}/odd", "set_rows")
-    raw.repartition(3).write.parquet(f"{scratch}/set_rows.parquet")
-    got = runs.daily_reported_sets(spark, scratch).collect()
-    want = runs.daily_reported_sets(spark, f"{data_dir}/odd").collect()
-    assert len(want) > 1 and sorted(got) == sorted(want)
+def _part_files(spark, folder):
+    """Made-up players and results, with a correction, as folders of part files."""
+    players = [(i, f"p{i % 7}", f"tag{i}", "US", "{}") for i in range(20)]
+    sets = [(i, "cup", f"p{i % 7}", f"p{(i + 1) % 7}", "2", "0", '["F"]', 3.0, f"p{i % 7}", T0 + dt.timedelta(hours=7 * i))
+            for i in range(30)]
+    sets.append((3, "cup", "p3", "p4", "0", "2", '["F"]', 3.0, "p4", T0 + dt.timedelta(days=20)))
+    for name, rows in zip(("player_rows", "set_rows"), raw_frames(spark, players=players, sets=sets), strict=False):
+        rows.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_daily_reports_of_a_table_in_part_files(spark, scratch):
+    _part_files(spark, scratch)
+    days = Counter((T0 + dt.timedelta(hours=7 * i)).date() for i in range(30))
+    assert {r.day: r.sets for r in runs.daily_reported_sets(spark, scratch).collect()} == days
 
 
-def test_players_table_in_part_files(spark, data_dir, scratch):
-    raw_table(spark, f"{data_dir}/odd", "player_rows").repartition(3).write.parquet(f"{scratch}/player_rows.parquet")
+def test_players_table_in_part_files(spark, scratch):
+    _part_files(spark, scratch)
     got = runs.incremental_players_upsert(spark, scratch).collect()
-    compare.assert_same_rows(got, [tuple(r) for r in runs.clean_players(spark, scratch).collect()])
+    assert sorted(map(tuple, got)) == [(i, f"p{i % 7}", f"tag{i}", "US") for i in range(13, 20)]
 
 
-def test_sets_table_in_part_files(spark, data_dir, scratch):
-    raw_table(spark, f"{data_dir}/odd", "set_rows").repartition(3).write.parquet(f"{scratch}/set_rows.parquet")
+def test_sets_table_in_part_files(spark, scratch):
+    _part_files(spark, scratch)
     got = runs.incremental_sets_ingest(spark, scratch, max_files_per_trigger=2).collect()
+    assert len(got) == 30
     compare.assert_same_rows(got, [tuple(r) for r in runs.clean_sets(spark, scratch).collect()])
 
 
-def test_win_counts_of_a_table_in_part_files(spark, data_dir, scratch):
-    raw_table(spark, f"{data_dir}/odd", "set_rows").repartition(3).write.parquet(f"{scratch}/set_rows.parquet")
-    got = runs.streaming_win_counts(spark, scratch).collect()
-    want = runs.count_wins(spark, scratch).where("winner_id IS NOT NULL").collect()
-    assert want and sorted(map(tuple, got)) == sorted(map(tuple, want))
+def test_win_counts_of_a_table_in_part_files(spark, scratch):
+    _part_files(spark, scratch)
+    wins = Counter("p4" if i == 3 else f"p{i % 7}" for i in range(30))
+    assert {r.winner_id: r.wins for r in runs.streaming_win_counts(spark, scratch).collect()} == wins
