@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
+from bracketlab.llm import learned_partitions
 from bracketlab.llm.learned_partitions import nearest
 
 SCHEMA = "vec_id bigint, embedding array<float>, score int"
@@ -47,3 +49,39 @@ def test_unusable_vectors_and_few_rows(spark):
     assert got == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 9, 5.0),
                    (2, 1, 1, 0.0), (2, 2, 0, 1.0), (2, 3, 9, 18 ** 0.5)]
     assert nearest(df.limit(0), df).collect() == []
+
+
+def test_blocks_grow_with_the_rows_and_not_with_the_batches():
+    """Two hundred batches of ten vectors fill one block, and a query passes on k rows, not k a block."""
+    x = np.random.default_rng(2).normal(0, 1, (2000, 4))
+    batches = [pa.RecordBatch.from_arrays([pa.array(range(a, a + 10)), pa.array(x[a:a + 10].tolist())], names=["id", "v"])
+               for a in range(0, 2000, 10)]
+    router = learned_partitions.fit_router(x[:50])
+    [block] = learned_partitions._router_blocks(router, 1)(batches)
+    asked = next(learned_partitions._router_blocks(router, 1)(batches[:1]))
+    both = pa.RecordBatch.from_arrays([pa.concat_arrays([c, c]) for c in (*asked.columns[2:], *block.columns[2:])],
+                                      names=["q_ids", "q", "ids", "vectors"])
+    [found] = learned_partitions._compare(3)([both])
+    want = brute_force(list(enumerate(x.tolist())), list(enumerate(x[:10].tolist())), 3)
+    got = {}
+    for r in found.to_pylist():
+        got.setdefault(r["query_id"], []).append((r["score"], r["vec_id"]))
+    assert {q: [i for _, i in v] for q, v in got.items()} == {q: [i for _, i in v] for q, v in want.items()}
+
+
+def test_repeated_ids_and_ties_in_one_block():
+    """Made-up vectors on a small grid, so that distances tie often; every id stands there up to three times."""
+    rng = np.random.default_rng(3)
+    ids, x = rng.integers(0, 300, 900), rng.integers(0, 3, (900, 3)).astype(float)
+    search = learned_partitions._Search(np.arange(20).tobytes(), x[:20].tobytes(), 5)
+    for a in (0, 300, 600):
+        search.add(ids[a:a + 300], x[a:a + 300])
+    got = {}
+    for r in search.rows().to_pylist():
+        got.setdefault(r["query_id"], []).append((r["score"], r["vec_id"]))
+    for q in range(20):
+        nearest_of = {}
+        for i, v in zip(ids.tolist(), x, strict=True):
+            if i != q:
+                nearest_of[i] = min(nearest_of.get(i, np.inf), float(np.sqrt(((v - x[q]) ** 2).sum())))
+        assert got[q] == sorted((far, i) for i, far in nearest_of.items())[:5]
