@@ -41,6 +41,18 @@ def test_dedup_drops_older_rows_before_the_shuffle(spark, data_dir):
     assert plan.rindex("WindowGroupLimit") > plan.index("Exchange")  # below the shuffle in the printed tree
 
 
+def test_cells_are_parsed_before_the_shuffle(spark, data_dir):
+    plan = _plan(runs.clean_sets(spark, f"{data_dir}/sf0.001"))
+    assert plan.rindex(" AS id#") > plan.index("Exchange")  # below the shuffle in the printed tree
+
+
+def test_wide_matches_meet_their_tournaments_last(spark, data_dir):
+    """Shuffled joins would otherwise carry the tournament's attributes to both players."""
+    plan = runs.wide_matches(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert ["tournament_key" in line for line in joins] == [True, False, False]
+
+
 def test_frequent_winner_filter_falls_back_to_shuffle_join(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     small = runs.labelled_sets(spark, folder, min_wins=20)
