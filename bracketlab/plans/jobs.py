@@ -152,7 +152,7 @@ def import_csv_exports(folder: str, store: TableStore) -> DataFrame:
     sets, players = store.read("sets"), store.read("players")
     names = store.read("tournament").select(F.col("key").alias("tournament_key"), "cleaned_name")
     tags = [players.select(F.col("player_id").alias(f"p{seat}_id"), F.col("tag").alias(f"tag{seat}")) for seat in (1, 2)]
-    return (sets.join(names, "tournament_key", "left").join(tags[0], "p1_id", "left").join(tags[1], "p2_id", "left")
+    return (sets.join(tags[0], "p1_id", "left").join(tags[1], "p2_id", "left").join(names, "tournament_key", "left")
             .select(*sets.columns, "cleaned_name", "tag1", "tag2"))
 
 
