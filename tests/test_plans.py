@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bracketlab.plans import runs
+from rows import raw_frames
 
 
 def _plan(df) -> str:
@@ -41,14 +42,21 @@ def test_dedup_drops_older_rows_before_the_shuffle(spark, data_dir):
     assert plan.rindex("WindowGroupLimit") > plan.index("Exchange")  # below the shuffle in the printed tree
 
 
-def test_cells_are_parsed_before_the_shuffle(spark, data_dir):
-    plan = _plan(runs.clean_sets(spark, f"{data_dir}/sf0.001"))
+@pytest.fixture
+def made_up_tables(spark, scratch):
+    for name, rows in zip(("player_rows", "set_rows", "tournament_rows"), raw_frames(spark), strict=True):
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_cells_are_parsed_before_the_shuffle(spark, made_up_tables):
+    plan = _plan(runs.clean_sets(spark, made_up_tables))
     assert plan.rindex(" AS id#") > plan.index("Exchange")  # below the shuffle in the printed tree
 
 
-def test_wide_matches_meet_their_tournaments_last(spark, data_dir):
+def test_wide_matches_meet_their_tournaments_last(spark, made_up_tables):
     """Shuffled joins would otherwise carry the tournament's attributes to both players."""
-    plan = runs.wide_matches(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    plan = runs.wide_matches(spark, made_up_tables)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join Inner" in line]
     assert ["tournament_key" in line for line in joins] == [True, False, False]
 
