@@ -148,6 +148,22 @@ def test_a_stopped_fit_goes_on_from_its_saved_trees(spark, monkeypatch):
     assert metrics["val", "log_loss"] == pytest.approx(fitted.best_val_log_loss, rel=1e-9)
 
 
+def test_a_tree_takes_one_job_a_level_and_one_for_its_loss(spark):
+    inputs = made_up_inputs(spark, uuid.uuid4().hex)  # new rows, so that no earlier run has saved their trees
+    boosting_fit = M.Fit(inputs, M.BoostParams(max_depth=2, min_child_weight=1.0)).boosting
+    boosting_fit.grow(1)
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "three more trees")
+    try:
+        boosting_fit.grow(4)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        boosting_fit.close()
+    assert len(boosting_fit.trees) == 4
+    # One more job saves the trees.
+    assert 3 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) <= 3 * (2 + 1) + 1
+
+
 def test_leaves_hold_gradients_over_hessians(spark):
     # Made-up sets that differ in c1 only: seat 2 wins three of four with a, one of four with b.
     rows = [(i, "1", "2", c, "x", "y", w, "train") for i, (c, w) in enumerate(
