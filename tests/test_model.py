@@ -148,7 +148,30 @@ def test_a_stopped_fit_goes_on_from_its_saved_trees(spark, monkeypatch):
     assert metrics["val", "log_loss"] == pytest.approx(fitted.best_val_log_loss, rel=1e-9)
 
 
-def test_a_tree_takes_one_job_a_level_and_one_for_its_loss(spark):
+def test_trees_of_one_block_share_a_job_and_equal_those_of_many_blocks(spark, monkeypatch):
+    losses, params = [], M.BoostParams(max_depth=3, subsample=1.0, min_child_weight=1.0)
+    rows = made_up_inputs(spark, uuid.uuid4().hex)  # new rows, so that no earlier run has saved their trees
+    for most in (boosting.ROWS_IN_ONE_BLOCK, 0):
+        monkeypatch.setattr(boosting, "ROWS_IN_ONE_BLOCK", most)
+        monkeypatch.setattr(boosting, "ROWS_PER_TASK", 50)
+        fit = M.Fit(rows.withColumn("id", F.col("id") + most), params).boosting  # other ids: a fit of its own
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "twelve trees")
+        try:
+            fit.grow(12)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+            fit.close()
+        losses.append(fit.losses)
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        assert jobs_run < 12 if most else jobs_run > 12
+    assert losses[0] == pytest.approx(losses[1], rel=1e-9) and len(losses[0]) == 12
+
+
+def test_a_tree_takes_one_job_a_level_and_one_for_its_loss(spark, monkeypatch):
+    # As for a table of many blocks.
+    monkeypatch.setattr(boosting, "ROWS_IN_ONE_BLOCK", 0)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 200)
     inputs = made_up_inputs(spark, uuid.uuid4().hex)  # new rows, so that no earlier run has saved their trees
     boosting_fit = M.Fit(inputs, M.BoostParams(max_depth=2, min_child_weight=1.0)).boosting
     boosting_fit.grow(1)
